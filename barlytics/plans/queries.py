@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.operators import correlation as C
 from barlytics.operators import market as M
 from barlytics.operators import movers as V
 from barlytics.operators import quality as Q
@@ -286,3 +287,46 @@ def report_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Extremes of the movers report per month and category and overall."""
     return V.report_extents(_movers(spark, folder))
 
+
+
+# -- correlation -----------------------------------------------------------------
+
+
+def align_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticker's close on every calendar date."""
+    return C.align_closes(_usable(spark, folder))
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of aligned daily returns for every ordered ticker pair."""
+    return C.return_correlation(_usable(spark, folder))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Return correlations as a ticker-by-ticker matrix."""
+    return C.correlation_matrix(C.return_correlation(_usable(spark, folder)))
+
+
+def correlation_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation matrix turned back into long pairs."""
+    return C.correlation_long(correlation_matrix(spark, folder))
+
+
+def price_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of closing prices on shared dates for every ordered pair."""
+    return C.price_correlation(_usable(spark, folder))
+
+
+def top_correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's five most correlated peers."""
+    return C.top_correlated_peers(C.return_correlation(_usable(spark, folder)), 5)
+
+
+def sector_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Return correlations of ticker pairs sharing a sector."""
+    return C.sector_pair_correlation(C.return_correlation(_usable(spark, folder)), T.sector_map(spark, folder))
+
+
+def sector_avg_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean correlation between distinct tickers of each sector."""
+    return C.sector_avg_correlation(sector_pair_correlation(spark, folder))
