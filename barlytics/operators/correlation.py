@@ -237,9 +237,15 @@ def correlation_long(matrix: DataFrame) -> DataFrame:
 
 
 def top_correlated_peers(pairs: DataFrame, k: int = 5) -> DataFrame:
-    """Each ticker's ``k`` most correlated other tickers, ties by ticker."""
+    """Each ticker's ``k`` most correlated other tickers, ties by ticker.
+
+    Correlations equal in exact arithmetic (say, of two tickers with the same
+    series) can differ in the last bits after summation, so the ranking
+    compares them rounded to 12 decimals and lets the ticker break the tie.
+    """
     others = pairs.where(F.col("stock_1") != F.col("stock_2"))
-    return top_k_per_group(others, ["stock_1"], [F.desc("correlation"), F.asc("stock_2")], k)
+    order = [F.desc(F.round("correlation", 12)), F.asc("stock_2")]
+    return top_k_per_group(others, ["stock_1"], order, k)
 
 
 def ticker_sectors(tickers: DataFrame, sectors: DataFrame) -> DataFrame:

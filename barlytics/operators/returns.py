@@ -22,9 +22,18 @@ from barlytics.config import bounded_broadcast
 from barlytics.functions.labels import month_of
 from barlytics.operators.ranking import global_rank, top_k
 
-BY_TICKER = Window.partitionBy("ticker").orderBy("date")
-TO_DATE = BY_TICKER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-WHOLE_TICKER = BY_TICKER.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def by_ticker():
+    """Each ticker's bars in date order."""
+    return Window.partitionBy("ticker").orderBy("date")
+
+
+def to_date():
+    """A ticker's bars up to and including the current one."""
+    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_ticker():
+    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def pct_change(value: Column, base: Column) -> Column:
@@ -51,7 +60,7 @@ def with_min_history(bars: DataFrame, n: int = 2) -> DataFrame:
 
 def forward_fill_closes(usable: DataFrame) -> DataFrame:
     """Usable bars with ``close_filled``: the close, or the last earlier non-NULL close."""
-    return usable.withColumn("close_filled", F.last("close", ignorenulls=True).over(TO_DATE))
+    return usable.withColumn("close_filled", F.last("close", ignorenulls=True).over(to_date()))
 
 
 def daily_returns(usable: DataFrame, fill: bool = True) -> DataFrame:
@@ -62,7 +71,7 @@ def daily_returns(usable: DataFrame, fill: bool = True) -> DataFrame:
     """
     filled = forward_fill_closes(usable) if fill else usable.withColumn("close_filled", F.col("close"))
     return filled.withColumn(
-        "daily_return", pct_change(F.col("close_filled"), F.lag("close_filled").over(BY_TICKER))
+        "daily_return", pct_change(F.col("close_filled"), F.lag("close_filled").over(by_ticker()))
     )
 
 
@@ -100,12 +109,14 @@ def calendar_year_returns(usable: DataFrame) -> DataFrame:
     return first_last_return(usable, "ticker", F.year("date").alias("year"))
 
 
-BY_RETURN = [F.desc_nulls_last("return_pct"), F.asc("ticker")]
+def best_return_first() -> list[Column]:
+    """Return descending, NULLs last, ties by ticker."""
+    return [F.desc_nulls_last("return_pct"), F.asc("ticker")]
 
 
 def rank_by_return(cumulative: DataFrame) -> DataFrame:
     """All tickers by cumulative return, best first, NULLs last, ties by ticker."""
-    return global_rank(cumulative, BY_RETURN)
+    return global_rank(cumulative, best_return_first())
 
 
 def most_volatile(vol: DataFrame, k: int = 10) -> DataFrame:
@@ -132,7 +143,7 @@ def calendar_month_returns(usable: DataFrame) -> DataFrame:
     In a ticker's first month the base is its first non-NULL close.
     """
     filled = forward_fill_closes(usable).withColumn(
-        "_first_close", F.first("close", ignorenulls=True).over(WHOLE_TICKER)
+        "_first_close", F.first("close", ignorenulls=True).over(whole_ticker())
     )
     months = filled.groupBy("ticker", month_of("date").alias("month")).agg(
         F.max_by("close_filled", "date").alias("_month_close"), F.first("_first_close").alias("_first_close")
@@ -148,11 +159,11 @@ def calendar_month_returns(usable: DataFrame) -> DataFrame:
 
 def cumulative_return_series(returns: DataFrame, cumulative: DataFrame, top: int = 5) -> DataFrame:
     """Running (not compounded) sum of daily returns for the ``top`` best tickers."""
-    chosen = cumulative.where(F.col("return_pct").isNotNull()).orderBy(*BY_RETURN).limit(top).select("ticker")
+    chosen = cumulative.where(F.col("return_pct").isNotNull()).orderBy(*best_return_first()).limit(top).select("ticker")
     # ``chosen`` holds at most ``top`` rows, so broadcasting it is bounded.
     picked = returns.join(F.broadcast(chosen), "ticker", "left_semi")
     return picked.select(
-        "ticker", "date", F.sum("daily_return").over(TO_DATE).alias("running_return")
+        "ticker", "date", F.sum("daily_return").over(to_date()).alias("running_return")
     )
 
 

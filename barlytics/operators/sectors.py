@@ -64,14 +64,18 @@ def sector_ticker_returns(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
-BEST_FIRST = [F.desc_nulls_last("avg_return_pct"), F.asc("ticker"), F.asc("sector")]
-WORST_FIRST = [F.asc_nulls_last("avg_return_pct"), F.asc("ticker"), F.asc("sector")]
+def best_first() -> list[Column]:
+    return [F.desc_nulls_last("avg_return_pct"), F.asc("ticker"), F.asc("sector")]
+
+
+def worst_first() -> list[Column]:
+    return [F.asc_nulls_last("avg_return_pct"), F.asc("ticker"), F.asc("sector")]
 
 
 def sector_breakdown(report: DataFrame, sector: str | None = None) -> DataFrame:
     """Rows of one sector (or all) of the sector-ticker report, ranked best first."""
     rows = report if sector is None else report.where(F.col("sector") == F.lit(sector))
-    return global_rank(rows.select("sector", "ticker", "avg_return_pct"), BEST_FIRST)
+    return global_rank(rows.select("sector", "ticker", "avg_return_pct"), best_first())
 
 
 def sector_list(report: DataFrame) -> DataFrame:
@@ -81,12 +85,12 @@ def sector_list(report: DataFrame) -> DataFrame:
 
 def top_gainers(report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest returns of the sector-ticker report (no sign test)."""
-    return top_k(report.select("ticker", "sector", "avg_return_pct"), BEST_FIRST, k)
+    return top_k(report.select("ticker", "sector", "avg_return_pct"), best_first(), k)
 
 
 def top_losers(report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` lowest returns of the sector-ticker report (no sign test)."""
-    return top_k(report.select("ticker", "sector", "avg_return_pct"), WORST_FIRST, k)
+    return top_k(report.select("ticker", "sector", "avg_return_pct"), worst_first(), k)
 
 
 def sector_volatility(vol: DataFrame, sectors: DataFrame) -> DataFrame:
