@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.config import bounded_broadcast, ship_by_value
+from barlytics.config import bounded_broadcast, checkpointed, ship_by_value
 from barlytics.functions.keys import symbol_key, ticker_key
 from barlytics.operators.ranking import top_k_per_group
 from barlytics.operators.returns import daily_returns
@@ -198,13 +198,18 @@ def aligned_return_series(usable: DataFrame) -> DataFrame:
 
 
 def return_correlation(usable: DataFrame) -> DataFrame:
-    """Correlation of daily returns on the common calendar, every ordered pair."""
-    return pairwise_correlation(aligned_return_series(usable), aligned=True, shift=False)
+    """Correlation of daily returns on the common calendar, every ordered pair.
+
+    The usable bars feed the calendar, its size check, the returns and the
+    tile sizing, so they are written once to the checkpoint folder and read
+    back by each of those steps.
+    """
+    return pairwise_correlation(aligned_return_series(checkpointed(usable)), aligned=True, shift=False)
 
 
 def price_correlation(usable: DataFrame) -> DataFrame:
     """Correlation of stored closes on the dates both tickers traded, every ordered pair."""
-    closes = usable.where(F.col("close").isNotNull())
+    closes = checkpointed(usable.where(F.col("close").isNotNull()))
     cal = bounded_broadcast(calendar(closes))
     series = closes.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
     return pairwise_correlation(series, aligned=False, shift=True)
