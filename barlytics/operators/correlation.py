@@ -37,8 +37,12 @@ ship_by_value(__name__)
 
 PAIR_SCHEMA = "stock_1 string, stock_2 string, correlation double"
 
-# Dense cells (tickers x dates) one block may hold; a task holds two blocks.
-BLOCK_CELLS = 2_000_000
+# Dense cells (tickers x dates) one block may hold; a task holds two blocks and
+# a few same-sized work arrays.  Overridable per session with this key.
+BLOCK_CELLS_KEY = "barlytics.correlation.blockCells"
+DEFAULT_BLOCK_CELLS = 8_000_000
+# Fewest tickers per block when blocks are split only to keep cores busy.
+MIN_BLOCK_TICKERS = 32
 
 
 def calendar(usable: DataFrame) -> DataFrame:
@@ -66,12 +70,19 @@ def align_closes(usable: DataFrame) -> DataFrame:
     return dated.join(usable.select("ticker", "date", "close"), ["ticker", "date"], "left")
 
 
-def _plan_blocks(n_tickers: int, n_dates: int, parallelism: int) -> int:
-    """Number of ticker blocks: enough tile pairs to keep every core busy, tiles within budget."""
-    per_block = max(16, BLOCK_CELLS // max(n_dates, 1))
+def _plan_blocks(n_tickers: int, n_dates: int, parallelism: int, block_cells: int) -> int:
+    """Number of ticker blocks.
+
+    At least enough that a block fits the cell budget; more, up to blocks of
+    ``MIN_BLOCK_TICKERS``, while there are fewer tile pairs than twice the
+    cores.  Each block is replicated once per block, so the count is kept as
+    low as memory and parallelism allow.
+    """
+    per_block = max(MIN_BLOCK_TICKERS, block_cells // max(n_dates, 1))
     by_size = math.ceil(n_tickers / per_block)
     by_tasks = math.ceil((math.sqrt(8 * 2 * parallelism + 1) - 1) / 2)
-    return max(1, min(max(by_size, by_tasks), n_tickers))
+    by_tasks = min(by_tasks, math.ceil(n_tickers / MIN_BLOCK_TICKERS))
+    return max(1, by_size, by_tasks)
 
 
 def _dense(block: pd.DataFrame, n_dates: int, aligned: bool, shift: bool):
@@ -154,7 +165,8 @@ def pairwise_correlation(series: DataFrame, aligned: bool, shift: bool) -> DataF
     n_tickers, n_dates = int(counts["t"] or 0), int(counts["d"] or 0)
     if n_tickers == 0:
         return spark.createDataFrame([], PAIR_SCHEMA)
-    blocks = _plan_blocks(n_tickers, n_dates, spark.sparkContext.defaultParallelism)
+    block_cells = int(spark.conf.get(BLOCK_CELLS_KEY, str(DEFAULT_BLOCK_CELLS)))
+    blocks = _plan_blocks(n_tickers, n_dates, spark.sparkContext.defaultParallelism, block_cells)
     if "carry" not in series.columns:
         series = series.withColumn("carry", F.lit(None).cast("double"))
     tagged = series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
