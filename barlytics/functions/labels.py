@@ -28,3 +28,14 @@ def month_label(month: Column | str) -> Column:
 def month_name(month: Column | str) -> Column:
     """'March' from ``yyyy-MM`` (``monthname`` would give 'Mar')."""
     return F.date_format(month_start(month), "MMMM")
+
+
+def percent_text(value: Column | str) -> Column:
+    """A percentage with two decimals and a ``%`` sign ('12.35%'), rounded half to even."""
+    return F.concat(F.call_function("format_number", _col(value), F.lit("0.00")), F.lit("%"))
+
+
+def gain_loss(value: Column | str) -> Column:
+    """'gain' for a positive value, 'loss' for a negative one, 'flat' for zero, NULL for NULL."""
+    v = _col(value)
+    return F.when(v > 0, F.lit("gain")).when(v < 0, F.lit("loss")).when(v == 0, F.lit("flat"))

@@ -117,3 +117,10 @@ def format_report(averages: DataFrame) -> DataFrame:
         F.concat(F.lit("₹"), F.call_function("format_number", F.col("avg_price"), F.lit("0.00"))).alias("avg_price_text"),
         F.format_number("avg_volume", 0).alias("avg_volume_text"),
     )
+
+
+def format_returns(report: DataFrame, value: str = "avg_return_pct") -> DataFrame:
+    """Export text for a return report: two-decimal percentage and a gain / loss flag."""
+    from barlytics.functions.labels import gain_loss, percent_text
+
+    return report.withColumn(f"{value}_text", percent_text(value)).withColumn("direction", gain_loss(value))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlytics.schemas import BAR_COLUMNS
+from barlytics.schemas import BAR_COLUMNS, SECTOR_SCHEMA
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,12 @@ def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 def bar_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw per-ticker CSV files as text: path, content."""
     return read_table(spark, folder, "bar_files").select("path", "content")
+
+
+def read_sectors(spark: SparkSession, path: str) -> DataFrame:
+    """The company / sector / symbol sheet from a CSV file with a header row.
+
+    Columns are taken by position (the sheet's header is ``COMPANY,sector,Symbol``)
+    and named company, sector, symbol.
+    """
+    return spark.read.schema(SECTOR_SCHEMA).option("header", True).csv(path)

@@ -274,3 +274,21 @@ def test_global_rank_matches_row_number(spark):
     got = {r.ticker: r.rank for r in global_rank(df, order).collect()}
     want = {r.ticker: r.rn for r in df.select("ticker", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
     assert got == want
+
+
+def test_format_returns_text_and_direction(spark):
+    report = spark.createDataFrame(
+        [("A", 12.345), ("B", -0.125), ("C", 0.0), ("D", None)], "ticker string, avg_return_pct double"
+    )
+    got = {r.ticker: (r.avg_return_pct_text, r.direction) for r in M.format_returns(report).collect()}
+    assert got == {"A": ("12.35%", "gain"), "B": ("-0.12%", "loss"), "C": ("0.00%", "flat"), "D": (None, None)}
+
+
+def test_read_sectors_csv(spark, scratch):
+    from barlytics.sources.tables import read_sectors
+
+    path = f"{scratch}/sheet.csv"
+    with open(path, "w") as fh:
+        fh.write("COMPANY,sector,Symbol\nA Co,BANKING,A Co: AAA\nB Co,,BBB\n")
+    rows = [tuple(r) for r in read_sectors(spark, path).collect()]
+    assert rows == [("A Co", "BANKING", "A Co: AAA"), ("B Co", None, "BBB")]
