@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.config import bounded_broadcast, checkpointed, ship_by_value
+from barlytics.config import bounded_broadcast, broadcast_rows_limit, checkpointed, ship_by_value
 from barlytics.functions.keys import symbol_key, ticker_key
 from barlytics.operators.ranking import top_k_per_group
 from barlytics.operators.returns import daily_returns
@@ -154,15 +154,15 @@ def _correlate_tiles(n_dates: int, aligned: bool, shift: bool):
     return kernel
 
 
-def pairwise_correlation(series: DataFrame, aligned: bool, shift: bool) -> DataFrame:
+def pairwise_correlation(
+    series: DataFrame, aligned: bool, shift: bool, n_tickers: int, n_dates: int
+) -> DataFrame:
     """All ordered-pair correlations of ``series`` rows (ticker, idx, value[, carry]).
 
-    ``idx`` numbers the calendar dates.  With ``aligned`` the series is filled
-    on calendar dates between bars (see :func:`aligned_return_series`).
+    ``idx`` numbers the ``n_dates`` calendar dates.  With ``aligned`` the series
+    is filled on calendar dates between bars (see :func:`aligned_return_series`).
     """
     spark = series.sparkSession
-    counts = series.agg(F.countDistinct("ticker").alias("t"), (F.max("idx") + 1).alias("d")).first()
-    n_tickers, n_dates = int(counts["t"] or 0), int(counts["d"] or 0)
     if n_tickers == 0:
         return spark.createDataFrame([], PAIR_SCHEMA)
     block_cells = int(spark.conf.get(BLOCK_CELLS_KEY, str(DEFAULT_BLOCK_CELLS)))
@@ -190,7 +190,22 @@ def pairwise_correlation(series: DataFrame, aligned: bool, shift: bool) -> DataF
     )
 
 
-def aligned_return_series(usable: DataFrame) -> DataFrame:
+def _sized_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Checkpoint ``bars``; return them with the numbered calendar and the ticker and date counts.
+
+    One aggregation gives both counts; the date count is also the bound that
+    lets the calendar be broadcast.
+    """
+    stored = checkpointed(bars)
+    sizes = stored.agg(F.countDistinct("ticker").alias("t"), F.countDistinct("date").alias("d")).first()
+    n_tickers, n_dates = int(sizes["t"]), int(sizes["d"])
+    cal = calendar(stored)
+    if n_dates <= broadcast_rows_limit(stored.sparkSession):
+        cal = F.broadcast(cal)
+    return stored, cal, n_tickers, n_dates
+
+
+def aligned_return_series(usable: DataFrame, cal: DataFrame) -> DataFrame:
     """Per usable bar: calendar index, daily return, and whether gaps after it return 0.
 
     On the common calendar a ticker's close is carried over dates where it has
@@ -198,7 +213,6 @@ def aligned_return_series(usable: DataFrame) -> DataFrame:
     non-zero; before its first bar it has no value.  On its own bar dates the
     aligned return equals its daily return against the previous bar.
     """
-    cal = bounded_broadcast(calendar(usable))
     returns = daily_returns(usable)
     filled = F.col("close_filled")
     return returns.join(cal, "date").select(
@@ -212,19 +226,19 @@ def aligned_return_series(usable: DataFrame) -> DataFrame:
 def return_correlation(usable: DataFrame) -> DataFrame:
     """Correlation of daily returns on the common calendar, every ordered pair.
 
-    The usable bars feed the calendar, its size check, the returns and the
-    tile sizing, so they are written once to the checkpoint folder and read
-    back by each of those steps.
+    The usable bars feed the calendar, the sizes, the returns and the tiles,
+    so they are written once to the checkpoint folder and read back by each.
     """
-    return pairwise_correlation(aligned_return_series(checkpointed(usable)), aligned=True, shift=False)
+    stored, cal, n_tickers, n_dates = _sized_calendar(usable)
+    series = aligned_return_series(stored, cal)
+    return pairwise_correlation(series, True, False, n_tickers, n_dates)
 
 
 def price_correlation(usable: DataFrame) -> DataFrame:
     """Correlation of stored closes on the dates both tickers traded, every ordered pair."""
-    closes = checkpointed(usable.where(F.col("close").isNotNull()))
-    cal = bounded_broadcast(calendar(closes))
-    series = closes.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
-    return pairwise_correlation(series, aligned=False, shift=True)
+    stored, cal, n_tickers, n_dates = _sized_calendar(usable.where(F.col("close").isNotNull()))
+    series = stored.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
+    return pairwise_correlation(series, False, True, n_tickers, n_dates)
 
 
 def correlation_matrix(pairs: DataFrame) -> DataFrame:
