@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from barlytics.functions.keys import strip_space, symbol_key, ticker_key
-from barlytics.functions.labels import month_label, month_name, month_of, month_start
+from barlytics.functions.labels import gain_loss, month_label, month_name, month_of, month_start, percent_text
 
 __all__ = [
     "strip_space",
@@ -11,4 +11,6 @@ __all__ = [
     "month_start",
     "month_label",
     "month_name",
+    "percent_text",
+    "gain_loss",
 ]

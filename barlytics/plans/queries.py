@@ -10,7 +10,6 @@ usable-bars aggregation between branches of the same query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlytics.operators import correlation as C
 from barlytics.operators import market as M

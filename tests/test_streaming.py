@@ -6,12 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
-import pytest
 
 from barlytics.operators import market as M
 from barlytics.operators import quality as Q
-from barlytics.schemas import BAR_SCHEMA
 from barlytics.sources import yaml_snapshots as Y
 from barlytics.streaming import bars as B
 from barlytics.streaming import snapshots as S
