@@ -104,6 +104,25 @@ def cumulative_return(usable: DataFrame) -> DataFrame:
     return first_last_return(usable, "ticker")
 
 
+def return_and_volatility(returns: DataFrame) -> DataFrame:
+    """Cumulative return and volatility per ticker in one aggregation over daily returns.
+
+    Equal to :func:`cumulative_return` (NULL below two bars) and
+    :func:`volatility`, but the grouping reuses the ticker partitioning of the
+    returns window, so both come from a single pass.
+    """
+    stats = returns.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("_bars"),
+        F.min_by("close", "date").alias("_first"),
+        F.max_by("close", "date").alias("_last"),
+        F.stddev_samp("daily_return").alias("volatility"),
+    )
+    pct = F.try_divide(F.col("_last") - F.col("_first"), F.col("_first")) * 100.0
+    return stats.select(
+        "ticker", F.when(F.col("_bars") >= 2, pct).alias("return_pct"), "volatility"
+    )
+
+
 def calendar_year_returns(usable: DataFrame) -> DataFrame:
     """First-to-last close return per ticker and calendar year, in percent."""
     return first_last_return(usable, "ticker", F.year("date").alias("year"))

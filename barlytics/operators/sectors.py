@@ -155,12 +155,14 @@ def sectors_per_key(sectors: DataFrame) -> DataFrame:
     )
 
 
-def risk_return_profile(
-    averages: DataFrame, cumulative: DataFrame, vol: DataFrame, sectors: DataFrame
-) -> DataFrame:
-    """One row per ticker: return, volatility, average price and volume, sectors."""
+def risk_return_profile(averages: DataFrame, stats: DataFrame, sectors: DataFrame) -> DataFrame:
+    """One row per ticker: return, volatility, average price and volume, sectors.
+
+    ``averages`` has one row per ticker of the bar table; ``stats`` holds
+    ``return_pct`` and ``volatility`` per ticker with usable bars.
+    """
     per_key = bounded_broadcast(sectors_per_key(sectors))
-    profile = averages.join(cumulative, "ticker", "left").join(vol, "ticker", "left")
+    profile = averages.join(stats.select("ticker", "return_pct", "volatility"), "ticker", "left")
     keyed = profile.withColumn("_key", ticker_key("ticker"))
     empty: Column = F.array().cast("array<string>")
     return keyed.join(per_key, F.col("_key") == F.col("ticker_key"), "left").select(

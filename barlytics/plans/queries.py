@@ -207,12 +207,8 @@ def risk_return_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-ticker return, volatility, averages and sectors."""
     bars = T.price_bars(spark, folder)
     usable = Q.usable_bars(bars)
-    return S.risk_return_profile(
-        M.ticker_averages(bars),
-        R.cumulative_return(usable),
-        R.volatility(R.daily_returns(usable)),
-        T.sector_map(spark, folder),
-    )
+    stats = R.return_and_volatility(R.daily_returns(usable))
+    return S.risk_return_profile(M.ticker_averages(bars), stats, T.sector_map(spark, folder))
 
 
 # -- market ----------------------------------------------------------------------
