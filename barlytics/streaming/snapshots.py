@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from barlytics.sources import yaml_snapshots as Y
 
 LISTING_SCHEMA = "path string, modified timestamp, length bigint, content binary"
+# The fixed schema of Spark's binaryFile source, which a stream must state.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def snapshot_file_stream(spark: SparkSession, root: str, files_per_trigger: int = 100) -> DataFrame:
     """YAML files arriving anywhere under ``root`` (``binaryFile`` stream): path, modified, length, content."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.{yaml,yml}")
         .option("maxFilesPerTrigger", files_per_trigger)
