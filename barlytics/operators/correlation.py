@@ -2,12 +2,13 @@
 
 All-pairs correlation is quadratic: T tickers over D dates is T^2 * D products.
 A self-join on date would materialise every one of them as a row.  Instead the
-tickers are hashed into B blocks; Spark sends every ticker's series to the
-B tile pairs ``(i, j), i <= j`` it belongs to (a B-fold replication), and one
-task per tile pair lays its two blocks out as dense date x ticker matrices and
-forms all six pairwise sums (counts, sums, sums of squares, cross products)
-with matrix products.  Each task emits final ``(stock_1, stock_2,
-correlation)`` rows, so the output is the only quadratic data that exists.
+tickers are hashed into B blocks; each block is laid out once as a dense
+date x ticker matrix (one row of float64 bytes), Spark sends every block row
+to the B tile pairs ``(i, j), i <= j`` it belongs to (a B-fold replication of
+8 bytes per cell), and one task per tile pair forms all six pairwise sums
+(counts, sums, sums of squares, cross products) with matrix products.  Each
+task emits final ``(stock_1, stock_2, correlation)`` rows, so the output is
+the only quadratic data that exists.
 
 A tile spans the whole trading calendar.  The calendar is bounded by the
 span of trading days (a few thousand dates), so a block's size is set from it:
@@ -133,15 +134,31 @@ def _pair_stats(a: np.ndarray, b: np.ndarray):
     return ok, corr
 
 
-def _correlate_tiles(n_dates: int, aligned: bool, shift: bool):
-    def kernel(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+BLOCK_SCHEMA = "block int, tickers array<string>, cells binary"
+
+
+def _pack_blocks(n_dates: int, aligned: bool, shift: bool):
+    """Lay each block out once as a dense (dates x tickers) float64 matrix, NaN where missing."""
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        names, x = _dense(rows, n_dates, aligned, shift)
+        cells = np.ascontiguousarray(x, dtype="<f8").tobytes()
+        return pd.DataFrame({"block": [int(key[0])], "tickers": [list(names)], "cells": [cells]})
+
+    return pack
+
+
+def _unpack(row, n_dates: int):
+    names = np.asarray(row["tickers"], dtype=object)
+    return names, np.frombuffer(row["cells"], dtype="<f8").reshape(n_dates, len(names))
+
+
+def _correlate_tiles(n_dates: int):
+    def kernel(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(key[0]), int(key[1])
-        left_rows = rows[rows["block"] == bi]
-        names_a, a = _dense(left_rows, n_dates, aligned, shift)
-        if bi == bj:
-            names_b, b = names_a, a
-        else:
-            names_b, b = _dense(rows[rows["block"] == bj], n_dates, aligned, shift)
+        by_block = {int(r["block"]): r for _, r in blocks.iterrows()}
+        names_a, a = _unpack(by_block[bi], n_dates)
+        names_b, b = (names_a, a) if bi == bj else _unpack(by_block[bj], n_dates)
         ok, corr = _pair_stats(a, b)
         if bi == bj:
             np.fill_diagonal(corr, 1.0)
@@ -161,6 +178,10 @@ def pairwise_correlation(
 
     ``idx`` numbers the ``n_dates`` calendar dates.  With ``aligned`` the series
     is filled on calendar dates between bars (see :func:`aligned_return_series`).
+
+    Two stages: each block of tickers is packed once into a dense matrix (one
+    row of float64 bytes per block), then every block row is sent to the B
+    tile pairs it belongs to, and one task per tile pair forms the pair sums.
     """
     spark = series.sparkSession
     if n_tickers == 0:
@@ -169,24 +190,25 @@ def pairwise_correlation(
     blocks = _plan_blocks(n_tickers, n_dates, spark.sparkContext.defaultParallelism, block_cells)
     if "carry" not in series.columns:
         series = series.withColumn("carry", F.lit(None).cast("double"))
-    tagged = series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
+    tagged = series.select(
+        F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int").alias("block"), "ticker", "idx", "value", "carry"
+    )
+    # One task per block: an explicit partition count keeps adaptive
+    # coalescing from packing several (heavy) blocks into one task.
+    packed = (
+        tagged.repartition(blocks, "block")
+        .groupBy("block")
+        .applyInPandas(_pack_blocks(n_dates, aligned, shift), BLOCK_SCHEMA)
+    )
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    routed = tagged.select("*", other).select(
-        F.least("block", "other").alias("bi"),
-        F.greatest("block", "other").alias("bj"),
-        "block",
-        "ticker",
-        "idx",
-        "value",
-        "carry",
+    routed = packed.select("*", other).select(
+        F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"), "block", "tickers", "cells"
     )
     n_pairs = blocks * (blocks + 1) // 2
-    # An explicit partition count keeps one tile pair per task instead of
-    # letting adaptive coalescing pack the (few, heavy) tile pairs together.
     return (
         routed.repartition(n_pairs, "bi", "bj")
         .groupBy("bi", "bj")
-        .applyInPandas(_correlate_tiles(n_dates, aligned, shift), PAIR_SCHEMA)
+        .applyInPandas(_correlate_tiles(n_dates), PAIR_SCHEMA)
     )
 
 
