@@ -263,13 +263,16 @@ def price_correlation(usable: DataFrame) -> DataFrame:
     return pairwise_correlation(series, False, True, n_tickers, n_dates)
 
 
-def correlation_matrix(pairs: DataFrame) -> DataFrame:
+def correlation_matrix(pairs: DataFrame, tickers: list[str] | None = None) -> DataFrame:
     """Long pairs to a wide matrix: one row per ``stock_1``, one column per ``stock_2``.
 
-    The column set is the distinct ``stock_2`` values, so the matrix is meant
-    for universes within Spark's pivot limit (``spark.sql.pivotMaxValues``).
+    The columns are ``tickers`` when given (no pass over the data to find
+    them), else the distinct ``stock_2`` values, so the matrix is meant for
+    universes within Spark's pivot limit (``spark.sql.pivotMaxValues``).
     """
-    return pairs.groupBy("stock_1").pivot("stock_2").agg(F.first("correlation"))
+    grouped = pairs.groupBy("stock_1")
+    pivoted = grouped.pivot("stock_2") if tickers is None else grouped.pivot("stock_2", list(tickers))
+    return pivoted.agg(F.first("correlation"))
 
 
 def correlation_long(matrix: DataFrame) -> DataFrame:

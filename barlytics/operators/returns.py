@@ -58,9 +58,9 @@ def with_min_history(bars: DataFrame, n: int = 2) -> DataFrame:
     return bars.join(bounded_broadcast(counts.select("ticker")), "ticker", "left_semi")
 
 
-def forward_fill_closes(usable: DataFrame) -> DataFrame:
-    """Usable bars with ``close_filled``: the close, or the last earlier non-NULL close."""
-    return usable.withColumn("close_filled", F.last("close", ignorenulls=True).over(to_date()))
+def forward_fill_closes(usable: DataFrame, column: str = "close") -> DataFrame:
+    """Usable bars with ``<column>_filled``: the value, or the ticker's last earlier non-NULL one."""
+    return usable.withColumn(f"{column}_filled", F.last(column, ignorenulls=True).over(to_date()))
 
 
 def daily_returns(usable: DataFrame, fill: bool = True) -> DataFrame:

@@ -292,3 +292,21 @@ def test_read_sectors_csv(spark, scratch):
         fh.write("COMPANY,sector,Symbol\nA Co,BANKING,A Co: AAA\nB Co,,BBB\n")
     rows = [tuple(r) for r in read_sectors(spark, path).collect()]
     assert rows == [("A Co", "BANKING", "A Co: AAA"), ("B Co", None, "BBB")]
+
+
+def test_report_extents_custom_grouping(spark):
+    movers = spark.createDataFrame(
+        [("2024-01", -3.0, "A", "Gainer"), ("2024-02", 2.0, "B", "Loser")],
+        "month string, monthly_return double, ticker string, category string",
+    )
+    got = {r.category: r.max_abs_return for r in V.report_extents(movers, by=("category",)).collect()}
+    assert got == {"Gainer": 3.0, "Loser": 2.0, None: 3.0}
+    assert [tuple(r) for r in V.report_extents(movers, by=()).collect()] == [(2.0, -3.0, 3.0)]
+
+
+def test_correlation_matrix_with_given_columns(panel):
+    pairs = C.return_correlation(Q.usable_bars(panel))
+    matrix = C.correlation_matrix(pairs, ["AAA", "B&B"])
+    assert matrix.columns == ["stock_1", "AAA", "B&B"]
+    row = {r.stock_1: r for r in matrix.collect()}["AAA"]
+    assert row["B&B"] == pytest.approx(-1.0)
