@@ -310,3 +310,11 @@ def test_correlation_matrix_with_given_columns(panel):
     assert matrix.columns == ["stock_1", "AAA", "B&B"]
     row = {r.stock_1: r for r in matrix.collect()}["AAA"]
     assert row["B&B"] == pytest.approx(-1.0)
+
+
+def test_movers_for_month_by_label(panel):
+    monthly = R.month_end_returns(R.daily_returns(Q.usable_bars(panel)))
+    by_label = sorted(tuple(r) for r in V.movers_for_month(monthly, "January 2024", 2).collect())
+    by_month = sorted(tuple(r) for r in V.movers_for_month(monthly, "2024-01", 2).collect())
+    assert by_label == by_month and len(by_label) == 4
+    assert {r[1] for r in by_label if r[3] == "gainer"} == {"AAA", "FLAT"}
