@@ -304,22 +304,27 @@ def top_correlated_peers(pairs: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(others, ["stock_1"], order, k)
 
 
-def ticker_sectors(tickers: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Distinct (ticker, sector) for raw tickers whose key matches a sheet symbol."""
-    sheet = sectors.where(F.col("sector").isNotNull()).select(symbol_key("symbol").alias("_key"), "sector")
-    keyed = tickers.select("ticker").distinct().withColumn("_key", ticker_key("ticker"))
-    return keyed.join(bounded_broadcast(sheet.distinct()), "_key").select("ticker", "sector").distinct()
+def sheet_sectors(sectors: DataFrame) -> DataFrame:
+    """Distinct (symbol key, sector) of sheet rows with a sector; repeated rows collapse."""
+    keyed = sectors.where(F.col("sector").isNotNull()).select(symbol_key("symbol").alias("_key"), "sector")
+    return keyed.where(F.col("_key").isNotNull()).distinct()
 
 
 def sector_pair_correlation(pairs: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Correlation pairs whose two tickers share a sector, once per shared sector."""
-    tickers = pairs.select(F.col("stock_1").alias("ticker"))
-    owned = bounded_broadcast(ticker_sectors(tickers, sectors))
-    first = owned.select(F.col("ticker").alias("stock_1"), "sector")
-    second = owned.select(F.col("ticker").alias("stock_2"), "sector")
-    return pairs.join(first, "stock_1").join(second, ["stock_2", "sector"]).select(
-        "sector", "stock_1", "stock_2", "correlation"
+    """Correlation pairs whose two tickers share a sector, once per shared sector.
+
+    The (key, sector) sheet is deduplicated first and broadcast after a size
+    check, so the pairs are matched by ticker key where they lie, with no pass
+    over the (quadratic) pair table to find its tickers.
+    """
+    owned = bounded_broadcast(sheet_sectors(sectors))
+    first = owned.select(F.col("_key").alias("_key_1"), "sector")
+    second = owned.select(F.col("_key").alias("_owned_2"), F.col("sector").alias("_sector_2"))
+    keyed = pairs.withColumn("_key_1", ticker_key("stock_1")).withColumn("_key_2", ticker_key("stock_2"))
+    joined = keyed.join(first, "_key_1").join(
+        second, (F.col("_key_2") == F.col("_owned_2")) & (F.col("sector") == F.col("_sector_2"))
     )
+    return joined.select("sector", "stock_1", "stock_2", "correlation")
 
 
 def sector_avg_correlation(sector_pairs: DataFrame) -> DataFrame:
