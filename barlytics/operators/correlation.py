@@ -60,15 +60,15 @@ def align_closes(usable: DataFrame) -> DataFrame:
     """Every ticker's close on every calendar date, NULL where it has no bar.
 
     The (ticker, date) grid is generated per ticker by exploding the calendar
-    index range and joining the numbered calendar back (a broadcast equi-join),
-    then the closes are attached with a left join on (ticker, date).
+    index range and joining the numbered calendar back (an equi-join on the
+    index, broadcast when the date count allows), then the closes are attached
+    with a left join on (ticker, date).
     """
-    cal = calendar(usable)
-    size = cal.agg(F.count(F.lit(1)).alias("_n"))
-    tickers = usable.select("ticker").distinct().join(F.broadcast(size), how="inner")
-    grid = tickers.select("ticker", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("idx"))
-    dated = grid.join(bounded_broadcast(cal), "idx").select("ticker", "date")
-    return dated.join(usable.select("ticker", "date", "close"), ["ticker", "date"], "left")
+    stored, cal, _, n_dates = _sized_calendar(usable)
+    tickers = stored.select("ticker").distinct()
+    grid = tickers.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_dates - 1))).alias("idx"))
+    dated = grid.join(cal, "idx").select("ticker", "date")
+    return dated.join(stored.select("ticker", "date", "close"), ["ticker", "date"], "left")
 
 
 def _plan_blocks(n_tickers: int, n_dates: int, parallelism: int, block_cells: int) -> int:

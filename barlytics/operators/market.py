@@ -75,26 +75,24 @@ def share(part: Column, other: Column) -> Column:
 def market_summary(bars: DataFrame, cumulative: DataFrame) -> DataFrame:
     """One row: breadth counts and shares, mean close and volume, mean cumulative return.
 
-    The three parts are global aggregates of one row each, combined on a
-    constant key.
+    The three parts are global aggregates of one row each; they are stacked
+    with a union and folded into one row by a global aggregation.
     """
-    one = F.lit(1).alias("_one")
-    counts = breadth(latest_bars(bars)).select(one, "*")
-    means = bars.agg(F.avg("close").alias("avg_close"), F.avg("volume").alias("avg_volume")).select(one, "*")
-    ret = cumulative.agg(F.avg("return_pct").alias("avg_return_pct")).select(one, "*")
+    counts = breadth(latest_bars(bars))
+    means = bars.agg(F.avg("close").alias("avg_close"), F.avg("volume").alias("avg_volume"))
+    ret = cumulative.agg(F.avg("return_pct").alias("avg_return_pct"))
+    stacked = counts.unionByName(means, allowMissingColumns=True).unionByName(ret, allowMissingColumns=True)
+    parts = ["green_count", "red_count", "avg_close", "avg_volume", "avg_return_pct"]
+    row = stacked.agg(*[F.max(c).alias(c) for c in parts])
     g, r = F.col("green_count"), F.col("red_count")
-    return (
-        counts.join(means, "_one")
-        .join(ret, "_one")
-        .select(
-            "green_count",
-            "red_count",
-            share(g, r).alias("green_pct"),
-            share(r, g).alias("red_pct"),
-            "avg_close",
-            "avg_volume",
-            "avg_return_pct",
-        )
+    return row.select(
+        "green_count",
+        "red_count",
+        share(g, r).alias("green_pct"),
+        share(r, g).alias("red_pct"),
+        "avg_close",
+        "avg_volume",
+        "avg_return_pct",
     )
 
 
