@@ -71,7 +71,7 @@ def test_quarantine_across_restart(spark, scratch):
 
 def test_yaml_stream_matches_batch_and_keeps_redeliveries(spark, scratch):
     good = b"- {Ticker: A, close: 1.5, date: '2024-01-02 05:30:00'}\n"
-    bad = b"- [unclosed\n"
+    bad = b"- [unclosed\n"  # made up for the test: a file cut off mid-list
     listings = [
         [("d/2024-01/a.yaml", good), ("d/2024-01/x.yaml", bad)],
         [("d/2024-01/a-again.yaml", good), ("d/notes.txt", good)],
