@@ -6,14 +6,9 @@ it after a stop, neither losing nor repeating a file.
 
 * :func:`run_ticker_averages` - Spark's streaming aggregation keeps per-ticker
   sums and counts in the state store (partial aggregation in every task).
-* :func:`run_latest_bars` - each micro-batch is merged into a state table of
-  the rows on each ticker's latest date: latest(previous state + batch) equals
-  latest(all rows so far), since a row older than its ticker's latest date can
-  never become latest again.  The merge is ordinary DataFrame work (an
-  aggregation and a semi join), so a ticker with very many rows per day is
-  spread over tasks; each version is written under its batch id, so a batch
-  replayed after a failure rewrites the same version.  Breadth counts are
-  written beside each version.
+* :func:`run_latest_bars` - arriving rows are appended to a day-partitioned
+  table and each ticker's latest date is kept in the state store; the latest
+  bars and their breadth are a semi join of the two at read time.
 * :func:`run_bar_quarantine` - stateless: every row is routed to
   ``status=clean`` or ``status=quarantined`` by a Parquet file sink, which is
   exactly-once through its own commit log.
@@ -23,7 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barlytics.config import bounded_broadcast
 from barlytics.operators import market as M
 from barlytics.operators import quality as Q
 from barlytics.schemas import BAR_COLUMNS, BAR_SCHEMA
@@ -44,6 +41,28 @@ def _run(writer, available_now: bool):
 # -- per-ticker averages --------------------------------------------------------------
 
 
+def _point(spark: SparkSession, root: str, version: int) -> None:
+    """Record ``version`` as the current one (a one-row table beside the versions)."""
+    spark.createDataFrame([(int(version),)], "version bigint").write.mode("overwrite").parquet(f"{root}/current")
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{root}/current").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return None if row is None else int(row["version"])
+
+
+def _read_current(spark: SparkSession, root: str) -> DataFrame:
+    version = current_version(spark, root)
+    if version is None:
+        raise RuntimeError(f"no state has been written under {root}")
+    return spark.read.parquet(f"{root}/v={version}")
+
+
 def ticker_average_state(bars: DataFrame) -> DataFrame:
     """Streaming per-ticker sums and counts of close and volume."""
     return bars.groupBy("ticker").agg(
@@ -83,64 +102,62 @@ def read_ticker_averages(spark: SparkSession, out: str) -> DataFrame:
 # -- latest bars and breadth ------------------------------------------------------------
 
 
-def _point(spark: SparkSession, root: str, version: int) -> None:
-    """Record ``version`` as the current one (a one-row table beside the versions)."""
-    spark.createDataFrame([(int(version),)], "version bigint").write.mode("overwrite").parquet(f"{root}/current")
-
+def run_latest_bars(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep each ticker's latest bars current as rows arrive.
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{root}/current").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return None if row is None else int(row["version"])
+    Two streaming queries over the same source, each with its own checkpoint:
 
+    * every arriving row is appended to ``<out>/rows``, partitioned by the
+      calendar month of its date (``bar_month``), through a Parquet file sink
+      (exactly-once through its commit log);
+    * each ticker's latest date is kept in Spark's state store (a partial
+      aggregation, so a ticker with very many rows is spread over tasks), and
+      every batch writes the tickers whose latest date changed to
+      ``<out>/dates/batch=<id>``; a replayed batch rewrites its own folder.
 
-def _read_current(spark: SparkSession, root: str) -> DataFrame:
-    version = current_version(spark, root)
-    if version is None:
-        raise RuntimeError(f"no state has been written under {root}")
-    return spark.read.parquet(f"{root}/v={version}")
+    No state is rewritten whole: per batch, the rows and the changed tickers
+    are written.  :func:`read_latest_bars` joins the two.
+    """
 
+    def publish_dates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/dates/batch={batch_id}")
 
-def merge_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows on each ticker's latest date over previous latest rows and a new batch."""
-    seen = state.select(*BAR_COLUMNS).unionByName(batch.select(*BAR_COLUMNS).where(F.col("date").isNotNull()))
-    return M.latest_bars(seen)
+    rows = (
+        bars.withColumn("bar_month", F.date_format("date", "yyyy-MM"))
+        .writeStream.format("parquet")
+        .option("path", f"{out}/rows")
+        .option("checkpointLocation", f"{checkpoint}/rows")
+        .partitionBy("bar_month")
+        .outputMode("append")
+    )
+    dates = (
+        bars.where(F.col("date").isNotNull())
+        .groupBy("ticker")
+        .agg(F.max("date").alias("date"))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/dates")
+        .foreachBatch(publish_dates)
+    )
+    return [_run(rows, available_now), _run(dates, available_now)]
 
 
-def run_latest_bars(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Keep each ticker's latest bars, and their breadth counts, current as rows arrive.
+def read_latest_bars(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of each ticker on its latest date, from the tables of :func:`run_latest_bars`.
 
-    Version ``v=<batch>`` of ``<out>/latest`` holds the latest rows after that
-    batch and ``<out>/breadth`` the matching green and red counts.
+    The latest dates (one row per ticker after folding the batches) filter
+    the rows by a semi join on (ticker, date, bar_month); the month term lets
+    Spark prune the row table to the months that hold some ticker's latest bar.
     """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id > 0:
-            previous = spark.read.schema(BAR_SCHEMA).parquet(f"{out}/latest/v={batch_id - 1}")
-        else:
-            previous = spark.createDataFrame([], BAR_SCHEMA)
-        merged = merge_latest(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{out}/latest/v={batch_id}")
-        stored = spark.read.schema(BAR_SCHEMA).parquet(f"{out}/latest/v={batch_id}")
-        M.breadth(stored).write.mode("overwrite").parquet(f"{out}/breadth/v={batch_id}")
-        _point(spark, f"{out}/latest", batch_id)
-        _point(spark, f"{out}/breadth", batch_id)
-
-    writer = bars.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
-
-
-def read_latest_bars(spark: SparkSession, out: str) -> DataFrame:
-    return _read_current(spark, f"{out}/latest").select(*BAR_COLUMNS)
+    dates = spark.read.parquet(f"{out}/dates").groupBy("ticker").agg(F.max("date").alias("date"))
+    latest = bounded_broadcast(dates.withColumn("bar_month", F.date_format("date", "yyyy-MM")))
+    stored = T.StructType(list(BAR_SCHEMA.fields) + [T.StructField("bar_month", T.StringType())])
+    rows = spark.read.schema(stored).parquet(f"{out}/rows")
+    return rows.join(latest, ["ticker", "date", "bar_month"], "left_semi").select(*BAR_COLUMNS)
 
 
 def read_market_breadth(spark: SparkSession, out: str) -> DataFrame:
-    return _read_current(spark, f"{out}/breadth")
+    """Green and red counts over the latest bars written by :func:`run_latest_bars`."""
+    return M.breadth(read_latest_bars(spark, out))
 
 
 # -- quarantine ------------------------------------------------------------------------
