@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm import byte_bpe, chat_format, exact_dedup, license_scan, near_dedup, packing, personal_data, toxicity
 from barlytics.llm import quality_rules as rules
+from barlytics.llm.repeated_passages import remove_repeats
 from barlytics.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -68,3 +69,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one that stays."""
     return near_dedup.near_dedup(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that repeat in the corpus are removed."""
+    return remove_repeats(read_table(spark, folder, "documents"))
