@@ -82,12 +82,16 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
     table = spark.createDataFrame(known, "key long, license string, own array<long>")
     wanted = sorted({r.key for r in known})
     longest = max(len(r.own) for r in known) + WINDOW
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col(text_col).cast("string").alias("text"),
+    )
     shingled = _shingled(rows.where("text is not null")).drop("text")
     hits = shingled.withColumn("hits", F.filter(_keys(STRIDE, "true"), lambda k: k["key"].isin(wanted)))
     near = hits.select(
         "doc_id",
-        F.monotonically_increasing_id().alias("row"),
+        "row",
         F.explode_outer(
             F.transform(
                 "hits",
