@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     result = available[args.report](spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
-        writer.option("header", True).csv(args.out)
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(args.out)
     else:
         writer.parquet(args.out)
     return 0

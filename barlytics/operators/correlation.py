@@ -127,13 +127,27 @@ def _pair_stats(a: np.ndarray, b: np.ndarray):
         va = saa - sa * sa / n
         vb = sbb - sb * sb / n
         cov = sab - sa * sb / n
-        # A series that is constant on the shared dates has zero variance up to
-        # rounding of the sums; treat relative variance below 1e-12 as zero.
-        ok = (n >= 2) & (va > 1e-12 * saa) & (vb > 1e-12 * sbb)
         corr = np.clip(cov / np.sqrt(va * vb), -1.0, 1.0)
+        unsure = (n >= 2) & ~((va > 1e-9 * saa) & (vb > 1e-9 * sbb))
+    ok = (n >= 2) & ~unsure & ~np.isnan(corr)
+    # Sums cannot tell a constant series from one that barely moves: such pairs are
+    # computed again from their two columns.  Wholly constant series never qualify.
+    unsure &= _varies(a)[:, None] & _varies(b)[None, :]
+    for i, j in np.argwhere(unsure):
+        shared = ma[:, i] * mb[:, j] > 0
+        x, y = a[shared, i], b[shared, j]
+        if np.ptp(x) > 0 and np.ptp(y) > 0:
+            x, y = x - x.mean(), y - y.mean()
+            corr[i, j] = np.clip((x @ y) / np.sqrt((x @ x) * (y @ y)), -1.0, 1.0)
+            ok[i, j] = not np.isnan(corr[i, j])
     return ok, corr
 
 
+def _varies(x: np.ndarray) -> np.ndarray:
+    """Per column, whether it has two different values."""
+    return np.where(np.isnan(x), -np.inf, x).max(0) > np.where(np.isnan(x), np.inf, x).min(0)
+
+
 BLOCK_SCHEMA = "block int, tickers array<string>, cells binary"
 
 
@@ -267,29 +281,38 @@ def correlation_matrix(pairs: DataFrame, tickers: list[str] | None = None) -> Da
     """Long pairs to a wide matrix: one row per ``stock_1``, one column per ``stock_2``.
 
     The columns are ``tickers`` when given (no pass over the data to find
-    them), else the distinct ``stock_2`` values, so the matrix is meant for
-    universes within Spark's pivot limit (``spark.sql.pivotMaxValues``).
-    """
-    grouped = pairs.groupBy("stock_1")
-    pivoted = grouped.pivot("stock_2") if tickers is None else grouped.pivot("stock_2", list(tickers))
-    return pivoted.agg(F.first("correlation"))
-
-
-def correlation_long(matrix: DataFrame) -> DataFrame:
-    """Wide matrix back to long pairs, dropping empty cells.
-
-    Columns are addressed by position: tickers that differ only in case would
-    be ambiguous to Spark's case-insensitive name resolution.
+    them), else the distinct ``stock_2`` values in order.  Column names must differ in more
+    than case, so of tickers such as ``ABC`` and ``abc`` the first keeps its name and the
+    others get ``~2``, ``~3`` and so on.
     """
-    names = matrix.columns
-    plain = matrix.toDF(*[f"_c{i}" for i in range(len(names))])
-    cells = [
-        F.struct(F.lit(name).alias("stock_2"), F.col(f"_c{i}").cast("double").alias("correlation"))
-        for i, name in enumerate(names)
-        if i > 0
-    ]
-    long = plain.select(F.col("_c0").alias("stock_1"), F.explode(F.array(*cells)).alias("_cell"))
-    return long.select("stock_1", "_cell.stock_2", "_cell.correlation").where(F.col("correlation").isNotNull())
+    if tickers is None:
+        tickers = [r[0] for r in pairs.select("stock_2").distinct().orderBy("stock_2").collect()]
+    cells = pairs.groupBy("stock_1").pivot("stock_2", list(tickers)).agg(F.first("correlation"))
+    return cells.toDF("stock_1", *distinct_names(list(tickers), taken={"stock_1"}))
+
+
+def distinct_names(names: list[str], taken: set[str]) -> list[str]:
+    """``names``, with ``~2``, ``~3`` and so on after those that repeat an earlier one but for case."""
+    own, used, out = {n.lower() for n in names}, set(taken), []
+    for name in names:
+        k, free = 2, name
+        while free.lower() in used or (free != name and free.lower() in own):
+            free = f"{name}~{k}"
+            k += 1
+        used.add(free.lower())
+        out.append(free)
+    return out
+
+
+def correlation_rows(pairs: DataFrame) -> DataFrame:
+    """The matrix with one row per ``stock_1`` and all its cells in one column, for any number of tickers."""
+    return pairs.groupBy("stock_1").agg(F.collect_list(F.struct("stock_2", "correlation")).alias("cells"))
+
+
+def correlation_long(rows: DataFrame) -> DataFrame:
+    """Matrix rows (see :func:`correlation_rows`) back to long pairs, dropping empty cells."""
+    cells = rows.select("stock_1", F.explode("cells").alias("_cell"))
+    return cells.select("stock_1", "_cell.stock_2", "_cell.correlation").where(F.col("correlation").isNotNull())
 
 
 def top_correlated_peers(pairs: DataFrame, k: int = 5) -> DataFrame:

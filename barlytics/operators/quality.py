@@ -7,12 +7,12 @@ fields empty.  Order-dependent metrics need one trustworthy bar per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.config import bounded_broadcast
 from barlytics.functions.labels import month_of
-from barlytics.schemas import BAR_COLUMNS
+from barlytics.schemas import BAR_COLUMNS, BAR_SCHEMA
 
 PRICE_COLUMNS = ["open", "close", "high", "low", "volume"]
 
@@ -83,6 +83,13 @@ def write_checked_bars(bars: DataFrame, path: str) -> None:
     checked.write.mode("overwrite").partitionBy("status").parquet(path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined bars that :func:`write_checked_bars` wrote to ``path``, with their reasons."""
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in BAR_SCHEMA.fields]
+    checked = spark.read.schema(", ".join([*fields, "reason string", "status string"])).parquet(path)
+    return checked.where(F.col("status") == "quarantined").drop("status")
+
+
 def duplicate_bars(bars: DataFrame) -> DataFrame:
     """Every (ticker, date) with more than one row, and how many of its rows differ.
 

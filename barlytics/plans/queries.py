@@ -2,8 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder holding ``price_bars``,
 ``sector_map``, ``snapshot_files`` and ``bar_files`` as Parquet, and returns a
-lazy DataFrame.  Nothing runs until the caller acts on the result, so Catalyst
-sees the whole plan: it prunes each scan to the columns used and shares the
+DataFrame.  Apart from size checks, checkpoints and the jobs that write, nothing runs
+until the caller acts on the result, so Catalyst sees the whole plan: it prunes each scan to the columns used and shares the
 usable-bars aggregation between branches of the same query.
 """
 
@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlytics.config import work_dir
 from barlytics.operators import correlation as C
 from barlytics.operators import market as M
 from barlytics.operators import movers as V
 from barlytics.operators import quality as Q
 from barlytics.operators import returns as R
+from barlytics.operators import risk as K
 from barlytics.operators import sectors as S
 from barlytics.sources import tables as T
 
@@ -62,8 +64,10 @@ def min_history_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Bar rows breaking a sanity rule, with the first rule broken."""
-    return Q.quarantine_bad_bars(T.price_bars(spark, folder))
+    """Write clean and quarantined bars to a fresh folder; return the quarantined ones, read back."""
+    path = work_dir(spark, "checked-bars")
+    Q.write_checked_bars(T.price_bars(spark, folder), path)
+    return Q.read_quarantine(spark, path)
 
 
 def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,12 +303,14 @@ def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Return correlations as a ticker-by-ticker matrix."""
-    return C.correlation_matrix(C.return_correlation(_usable(spark, folder)))
+    path = work_dir(spark, "correlation-pairs")
+    C.return_correlation(_usable(spark, folder)).write.parquet(path)
+    return C.correlation_matrix(spark.read.parquet(path))
 
 
 def correlation_long(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix turned back into long pairs."""
-    return C.correlation_long(correlation_matrix(spark, folder))
+    return C.correlation_long(C.correlation_rows(C.return_correlation(_usable(spark, folder))))
 
 
 def price_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,3 +331,36 @@ def sector_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def sector_avg_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Mean correlation between distinct tickers of each sector."""
     return C.sector_avg_correlation(sector_pair_correlation(spark, folder))
+
+
+# -- risk and performance over time -------------------------------------------
+
+
+def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility of each ticker's last 20 daily returns, on every date."""
+    return K.rolling_volatility(_returns(spark, folder))
+
+
+def drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's largest fall from a peak and the dates it spans."""
+    return K.drawdown(_usable(spark, folder))
+
+
+def trailing_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's return over its last 1, 3, 6 and 12 months."""
+    return K.trailing_returns(_usable(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each ticker moves with the market."""
+    return K.market_beta(_usable(spark, folder))
+
+
+def sector_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily index level of each sector."""
+    return K.sector_index(_usable(spark, folder), T.sector_map(spark, folder))
+
+
+def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly bars of each ticker."""
+    return K.weekly_bars(_usable(spark, folder))
