@@ -5,11 +5,11 @@ to MinHash values; a window that shares a value with a notice's window retrieves
 notice, and the notice counts as found when the shingles around the window contain at
 least 80 % of its own.
 
-Windows start at every second shingle of a text and at every shingle of a notice, so
-some pair of windows is aligned.  An undamaged window of four shingles collides for
-certain; with one shingle changed (similarity 3/5), four bands still collide with
-probability 1 - 0.4**4 = 0.97 in each of the windows that cover it.  Notices of fewer than
-four shingles allow no change at 80 %, so their single shingles are looked up.
+Windows start at every fourth shingle of a text and at every shingle of a notice, so a
+notice of seven shingles or more has an aligned window wherever it stands.  An undamaged
+window of four shingles collides for certain; with one shingle changed (similarity 3/5), four
+bands still collide with probability 1 - 0.4**4 = 0.97.  The single shingles of shorter
+notices are looked up instead.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 WINDOW = 4
-STRIDE = 2
+STRIDE = 4
 BAND_MASKS = (0, 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D, -0x61C8864680B583EB)
 CONTAINED = 0.8
 
@@ -62,7 +62,7 @@ def notice_keys(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     return own.select(
         "license",
         F.array_distinct("shingles").alias("own"),
-        F.explode(_keys(1, f"size(shingles) < {WINDOW}")).alias("k"),
+        F.explode(_keys(1, f"size(shingles) < {WINDOW + STRIDE - 1}")).alias("k"),
     ).select("k.key", "license", "own").distinct()
 
 
