@@ -25,7 +25,8 @@ from barlytics.config import ship_by_value
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BIT = [1 << k for k in range(256)]
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
+PORTION_CHARS = 8_000_000
 LONGEST_CACHED = 64
 NONE = 2**31
 NO_TOKEN = 2**30
@@ -285,6 +286,19 @@ class BytePairEncoder(dict):
         return self.encode_split(first) + b"".join(map(self.__getitem__, words))
 
 
+def portions(texts: list[str], chars: int = PORTION_CHARS) -> Iterator[list[str]]:
+    """Successive texts in lists of about ``chars`` characters, which bounds the memory of one queue."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= chars:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, ids`` with the token ids packed as little-endian 32-bit integers.
 
@@ -299,8 +313,10 @@ def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", te
         encoder = BytePairEncoder(ranks.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            encoder.learn(texts)
-            ids = [encoder.encode(t) for t in texts]
+            ids = []
+            for part in portions(texts):
+                encoder.learn(part)
+                ids += [encoder.encode(t) for t in part]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
