@@ -53,16 +53,16 @@ def broadcast_rows_limit(spark: SparkSession) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting that it is small.
+    """Compute ``df`` once, and hint it for broadcast if it turns out to be small.
 
-    The count reads at most ``max_rows + 1`` rows.  Above the bound the frame is
+    The table is checkpointed, so counting it and joining it read the stored rows
+    instead of computing them twice.  Above the bound the stored table is
     returned unhinted, and the planner falls back to a shuffle join (with
     adaptive execution still free to broadcast it from runtime statistics).
     """
     limit = broadcast_rows_limit(df.sparkSession) if max_rows is None else max_rows
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    small = checkpointed(df)
+    return F.broadcast(small) if small.count() <= limit else small
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -71,6 +71,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    For large tables that several later steps read: each of them reads only the
+    columns it needs, and a lost executor costs a re-read of files.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions of ``module_name`` by value when Spark sends them to Python workers.
 

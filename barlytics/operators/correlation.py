@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.config import bounded_broadcast, broadcast_rows_limit, checkpointed, ship_by_value
+from barlytics.config import bounded_broadcast, broadcast_rows_limit, ship_by_value, stored
 from barlytics.functions.keys import symbol_key, ticker_key
 from barlytics.operators.ranking import top_k_per_group
 from barlytics.operators.returns import daily_returns
@@ -64,11 +64,16 @@ def align_closes(usable: DataFrame) -> DataFrame:
     index, broadcast when the date count allows), then the closes are attached
     with a left join on (ticker, date).
     """
-    stored, cal, _, n_dates = _sized_calendar(usable)
-    tickers = stored.select("ticker").distinct()
+    bars, cal, _, n_dates = _sized_calendar(usable)
+    tickers = bars.select("ticker").distinct()
     grid = tickers.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_dates - 1))).alias("idx"))
     dated = grid.join(cal, "idx").select("ticker", "date")
-    return dated.join(stored.select("ticker", "date", "close"), ["ticker", "date"], "left")
+    return dated.join(bars.select("ticker", "date", "close"), ["ticker", "date"], "left")
+
+
+def _block_tickers(n_dates: int, block_cells: int) -> int:
+    """Most tickers a block may hold under the cell budget."""
+    return max(MIN_BLOCK_TICKERS, block_cells // max(n_dates, 1))
 
 
 def _plan_blocks(n_tickers: int, n_dates: int, parallelism: int, block_cells: int) -> int:
@@ -79,8 +84,7 @@ def _plan_blocks(n_tickers: int, n_dates: int, parallelism: int, block_cells: in
     cores.  Each block is replicated once per block, so the count is kept as
     low as memory and parallelism allow.
     """
-    per_block = max(MIN_BLOCK_TICKERS, block_cells // max(n_dates, 1))
-    by_size = math.ceil(n_tickers / per_block)
+    by_size = math.ceil(n_tickers / _block_tickers(n_dates, block_cells))
     by_tasks = math.ceil((math.sqrt(8 * 2 * parallelism + 1) - 1) / 2)
     by_tasks = min(by_tasks, math.ceil(n_tickers / MIN_BLOCK_TICKERS))
     return max(1, by_size, by_tasks)
@@ -148,7 +152,7 @@ def _varies(x: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(x), -np.inf, x).max(0) > np.where(np.isnan(x), np.inf, x).min(0)
 
 
-BLOCK_SCHEMA = "block int, tickers array<string>, cells binary"
+BLOCK_SCHEMA = "sector string, blocks int, block int, tickers array<string>, cells binary"
 
 
 def _pack_blocks(n_dates: int, aligned: bool, shift: bool):
@@ -157,7 +161,10 @@ def _pack_blocks(n_dates: int, aligned: bool, shift: bool):
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         names, x = _dense(rows, n_dates, aligned, shift)
         cells = np.ascontiguousarray(x, dtype="<f8").tobytes()
-        return pd.DataFrame({"block": [int(key[0])], "tickers": [list(names)], "cells": [cells]})
+        sector, blocks, block = key
+        return pd.DataFrame(
+            {"sector": [sector], "blocks": [int(blocks)], "block": [int(block)], "tickers": [list(names)], "cells": [cells]}
+        )
 
     return pack
 
@@ -167,78 +174,130 @@ def _unpack(row, n_dates: int):
     return names, np.frombuffer(row["cells"], dtype="<f8").reshape(n_dates, len(names))
 
 
-def _correlate_tiles(n_dates: int):
+def _strongest(ok: np.ndarray, corr: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest known correlations of each row; columns are in ticker order, which settles ties."""
+    ranked = np.where(ok, np.round(corr, 12), -np.inf)
+    first = np.argsort(-ranked, axis=1, kind="stable")[:, :k]
+    chosen = np.zeros_like(ok)
+    np.put_along_axis(chosen, first, True, axis=1)
+    return ok & chosen
+
+
+def _correlate_tiles(n_dates: int, best: int | None, columns: list[str]):
     def kernel(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        bi, bj = int(key[0]), int(key[1])
+        sector, bi, bj = key[0], int(key[1]), int(key[2])
         by_block = {int(r["block"]): r for _, r in blocks.iterrows()}
+        if bi not in by_block or bj not in by_block:  # no ticker hashed into one of them
+            return pd.DataFrame(columns=columns, dtype=object)
         names_a, a = _unpack(by_block[bi], n_dates)
         names_b, b = (names_a, a) if bi == bj else _unpack(by_block[bj], n_dates)
         ok, corr = _pair_stats(a, b)
         if bi == bj:
             np.fill_diagonal(corr, 1.0)
-        ia, ib = np.nonzero(ok)
-        out = [pd.DataFrame({"stock_1": names_a[ia], "stock_2": names_b[ib], "correlation": corr[ia, ib]})]
-        if bi != bj:
-            out.append(pd.DataFrame({"stock_1": names_b[ib], "stock_2": names_a[ia], "correlation": corr[ia, ib]}))
-        return pd.concat(out, ignore_index=True)
+        out = []
+        for one, two, known, r in [(names_a, names_b, ok, corr), (names_b, names_a, ok.T, corr.T)][: 1 + (bi != bj)]:
+            if best is not None:
+                if bi == bj:
+                    np.fill_diagonal(known, False)
+                known = _strongest(known, r, best)
+            i, j = np.nonzero(known)
+            out.append(pd.DataFrame({"sector": sector, "stock_1": one[i], "stock_2": two[j], "correlation": r[i, j]}))
+        return pd.concat(out, ignore_index=True)[columns]
 
     return kernel
 
 
 def pairwise_correlation(
-    series: DataFrame, aligned: bool, shift: bool, n_tickers: int, n_dates: int
+    series: DataFrame,
+    aligned: bool,
+    shift: bool,
+    n_tickers: int,
+    n_dates: int,
+    best: int | None = None,
+    sectors: DataFrame | None = None,
 ) -> DataFrame:
     """All ordered-pair correlations of ``series`` rows (ticker, idx, value[, carry]).
 
     ``idx`` numbers the ``n_dates`` calendar dates.  With ``aligned`` the series
     is filled on calendar dates between bars (see :func:`aligned_return_series`).
 
+    With ``best`` each tile emits only a ticker's ``best`` highest correlations
+    with other tickers, so the full result never exists; the highest of all are
+    among them.  With ``sectors``, distinct (ticker, sector) rows, only tickers
+    of one sector are compared, once per sector they share; the result then has
+    ``sector`` as its first column.
+
     Two stages: each block of tickers is packed once into a dense matrix (one
     row of float64 bytes per block), then every block row is sent to the B
     tile pairs it belongs to, and one task per tile pair forms the pair sums.
     """
     spark = series.sparkSession
+    schema = PAIR_SCHEMA if sectors is None else f"sector string, {PAIR_SCHEMA}"
+    columns = [field.split()[0] for field in schema.split(", ")]
     if n_tickers == 0:
-        return spark.createDataFrame([], PAIR_SCHEMA)
+        return spark.createDataFrame([], schema)
     block_cells = int(spark.conf.get(BLOCK_CELLS_KEY, str(DEFAULT_BLOCK_CELLS)))
-    blocks = _plan_blocks(n_tickers, n_dates, spark.sparkContext.defaultParallelism, block_cells)
     if "carry" not in series.columns:
         series = series.withColumn("carry", F.lit(None).cast("double"))
-    tagged = series.select(
-        F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int").alias("block"), "ticker", "idx", "value", "carry"
+    if sectors is None:
+        blocks = _plan_blocks(n_tickers, n_dates, spark.sparkContext.defaultParallelism, block_cells)
+        n_pairs = blocks * (blocks + 1) // 2
+        placed = series.withColumn("sector", F.lit(None).cast("string")).withColumn("blocks", F.lit(blocks))
+    else:
+        per_block = _block_tickers(n_dates, block_cells)
+        sizes = sectors.groupBy("sector").agg(F.ceil(F.count("*") / per_block).cast("int").alias("blocks"))
+        owned = bounded_broadcast(sectors.join(sizes, "sector"))
+        tiles = F.expr("sum(blocks * (blocks + 1L) div 2)")
+        counts = owned.select("sector", "blocks").distinct().agg(F.sum("blocks").alias("b"), tiles.alias("t")).first()
+        if not counts["b"]:
+            return spark.createDataFrame([], schema)
+        blocks, n_pairs = int(counts["b"]), int(counts["t"])
+        placed = series.join(owned, "ticker")
+    tagged = placed.select(
+        "sector",
+        "blocks",
+        F.pmod(F.xxhash64("ticker"), "blocks").cast("int").alias("block"),
+        "ticker",
+        "idx",
+        "value",
+        "carry",
     )
     # One task per block: an explicit partition count keeps adaptive
     # coalescing from packing several (heavy) blocks into one task.
     packed = (
-        tagged.repartition(blocks, "block")
-        .groupBy("block")
+        tagged.repartition(blocks, "sector", "blocks", "block")
+        .groupBy("sector", "blocks", "block")
         .applyInPandas(_pack_blocks(n_dates, aligned, shift), BLOCK_SCHEMA)
     )
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     routed = packed.select("*", other).select(
-        F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"), "block", "tickers", "cells"
+        "sector",
+        F.least("block", "other").alias("bi"),
+        F.greatest("block", "other").alias("bj"),
+        "block",
+        "tickers",
+        "cells",
     )
-    n_pairs = blocks * (blocks + 1) // 2
     return (
-        routed.repartition(n_pairs, "bi", "bj")
-        .groupBy("bi", "bj")
-        .applyInPandas(_correlate_tiles(n_dates), PAIR_SCHEMA)
+        routed.repartition(n_pairs, "sector", "bi", "bj")
+        .groupBy("sector", "bi", "bj")
+        .applyInPandas(_correlate_tiles(n_dates, best, columns), schema)
     )
 
 
 def _sized_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-    """Checkpoint ``bars``; return them with the numbered calendar and the ticker and date counts.
+    """Store ``bars``; return them with the numbered calendar and the ticker and date counts.
 
     One aggregation gives both counts; the date count is also the bound that
     lets the calendar be broadcast.
     """
-    stored = checkpointed(bars)
-    sizes = stored.agg(F.countDistinct("ticker").alias("t"), F.countDistinct("date").alias("d")).first()
+    kept = stored(bars.select("ticker", "date", "close"), "closes")
+    sizes = kept.agg(F.countDistinct("ticker").alias("t"), F.countDistinct("date").alias("d")).first()
     n_tickers, n_dates = int(sizes["t"]), int(sizes["d"])
-    cal = calendar(stored)
-    if n_dates <= broadcast_rows_limit(stored.sparkSession):
+    cal = calendar(kept)
+    if n_dates <= broadcast_rows_limit(kept.sparkSession):
         cal = F.broadcast(cal)
-    return stored, cal, n_tickers, n_dates
+    return kept, cal, n_tickers, n_dates
 
 
 def aligned_return_series(usable: DataFrame, cal: DataFrame) -> DataFrame:
@@ -259,21 +318,22 @@ def aligned_return_series(usable: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
-def return_correlation(usable: DataFrame) -> DataFrame:
+def return_correlation(usable: DataFrame, best: int | None = None) -> DataFrame:
     """Correlation of daily returns on the common calendar, every ordered pair.
 
-    The usable bars feed the calendar, the sizes, the returns and the tiles,
-    so they are written once to the checkpoint folder and read back by each.
+    With ``best``, only pairs of different tickers that may be among a ticker's
+    ``best`` highest (see :func:`pairwise_correlation`).  The closes feed the
+    calendar, the sizes, the returns and the tiles, so they are written once to
+    the checkpoint folder and read back by each.
     """
-    stored, cal, n_tickers, n_dates = _sized_calendar(usable)
-    series = aligned_return_series(stored, cal)
-    return pairwise_correlation(series, True, False, n_tickers, n_dates)
+    bars, cal, n_tickers, n_dates = _sized_calendar(usable)
+    return pairwise_correlation(aligned_return_series(bars, cal), True, False, n_tickers, n_dates, best)
 
 
 def price_correlation(usable: DataFrame) -> DataFrame:
     """Correlation of stored closes on the dates both tickers traded, every ordered pair."""
-    stored, cal, n_tickers, n_dates = _sized_calendar(usable.where(F.col("close").isNotNull()))
-    series = stored.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
+    bars, cal, n_tickers, n_dates = _sized_calendar(usable.where(F.col("close").isNotNull()))
+    series = bars.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
     return pairwise_correlation(series, False, True, n_tickers, n_dates)
 
 
@@ -333,21 +393,17 @@ def sheet_sectors(sectors: DataFrame) -> DataFrame:
     return keyed.where(F.col("_key").isNotNull()).distinct()
 
 
-def sector_pair_correlation(pairs: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Correlation pairs whose two tickers share a sector, once per shared sector.
+def sector_pair_correlation(usable: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Return correlation of tickers that share a sector, once per shared sector.
 
-    The (key, sector) sheet is deduplicated first and broadcast after a size
-    check, so the pairs are matched by ticker key where they lie, with no pass
-    over the (quadratic) pair table to find its tickers.
+    Only tickers of one sector are compared; their returns are still aligned on
+    the calendar of the whole market.
     """
-    owned = bounded_broadcast(sheet_sectors(sectors))
-    first = owned.select(F.col("_key").alias("_key_1"), "sector")
-    second = owned.select(F.col("_key").alias("_owned_2"), F.col("sector").alias("_sector_2"))
-    keyed = pairs.withColumn("_key_1", ticker_key("stock_1")).withColumn("_key_2", ticker_key("stock_2"))
-    joined = keyed.join(first, "_key_1").join(
-        second, (F.col("_key_2") == F.col("_owned_2")) & (F.col("sector") == F.col("_sector_2"))
-    )
-    return joined.select("sector", "stock_1", "stock_2", "correlation")
+    bars, cal, n_tickers, n_dates = _sized_calendar(usable)
+    keyed = bars.select("ticker").distinct().withColumn("_key", ticker_key("ticker"))
+    owned = keyed.join(sheet_sectors(sectors), "_key").select("ticker", "sector")
+    series = aligned_return_series(bars, cal)
+    return pairwise_correlation(series, True, False, n_tickers, n_dates, sectors=owned)
 
 
 def sector_avg_correlation(sector_pairs: DataFrame) -> DataFrame:

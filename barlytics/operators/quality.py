@@ -24,18 +24,33 @@ def usable_bars(bars: DataFrame) -> DataFrame:
     (ticker, date) delivered with two or more different rows is dropped whole,
     since there is no way to tell which one is right.  Tickers compare exactly.
 
-    Both steps are hash aggregations with map-side partial aggregation, so a
-    ticker holding a large share of all rows (such as ``UNKNOWN``) is spread
-    over many tasks rather than collected into one.  The stored ``month`` is
-    compared but not returned: metrics derive the month from the date.
+    The stored ``month`` is compared but not returned: metrics derive the month
+    from the date.
     """
-    versions = bars.where(F.col("date").isNotNull()).select(*BAR_COLUMNS).distinct()
-    return (
-        versions.groupBy("ticker", "date")
-        .agg(F.count(F.lit(1)).alias("_versions"), *[F.min(c).alias(c) for c in PRICE_COLUMNS])
-        .where(F.col("_versions") == 1)
-        .select("ticker", "date", *PRICE_COLUMNS)
+    dated = bars.where(F.col("date").isNotNull())
+    return agreeing_rows(dated, ["ticker", "date"], [F.xxhash64("month")]).where("agree").drop("agree")
+
+
+def agreeing_rows(bars: DataFrame, keys: list[str], also: list[Column] | None = None) -> DataFrame:
+    """One row per ``keys`` with the price columns and ``agree``: whether all its rows hold the same values.
+
+    NULL equals NULL.  ``also`` names further fixed-width values that must agree.
+    Rows agree when every column's smallest and largest value are equal, so one
+    hash aggregation settles it.  Its partial results combine before the shuffle:
+    a key or ticker with a large share of all rows (such as ``UNKNOWN``) sends at
+    most one row per task and key.
+    """
+    missing = sum((F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(PRICE_COLUMNS)), F.lit(0))
+    marks = {f"_mark_{i}": c for i, c in enumerate([missing, *(also or [])])}
+    rows = bars.select(*keys, *PRICE_COLUMNS, *[c.alias(name) for name, c in marks.items()])
+    compared = [*PRICE_COLUMNS, *marks]
+    ends = rows.groupBy(*keys).agg(
+        *[F.min(c).alias(c) for c in compared], *[F.max(c).alias(f"_max_{c}") for c in compared]
     )
+    agree = F.lit(True)
+    for c in compared:
+        agree = agree & F.col(c).eqNullSafe(F.col(f"_max_{c}"))
+    return ends.select(*keys, *PRICE_COLUMNS, agree.alias("agree"))
 
 
 def violation(bars_month: Column | None = None) -> Column:

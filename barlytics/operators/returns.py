@@ -176,6 +176,36 @@ def calendar_month_returns(usable: DataFrame) -> DataFrame:
     )
 
 
+def growth_consistency(monthly: DataFrame) -> DataFrame:
+    """Per ticker, how steadily it grew or fell, from :func:`calendar_month_returns`.
+
+    ``months`` with a return, how many were up and down, the longest runs of up
+    and of down months in a row, and the worst month.  A month without a return,
+    or with a return of 0, ends a run; months without bars do not.
+    """
+    r = F.col("month_return_pct")
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    moves = monthly.withColumn("_move", F.when(r > 0, 1).when(r < 0, -1).otherwise(0))
+    turns = moves.withColumn("_turn", (F.col("_move") != F.lag("_move", 1, 0).over(by_month)).cast("int"))
+    runs = (
+        turns.withColumn("_run", F.sum("_turn").over(by_month))
+        .groupBy("ticker", "_run", "_move")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(r).alias("_months"), F.min(r).alias("_worst"))
+    )
+
+    def over(fold, move: int) -> Column:
+        return F.coalesce(fold(F.when(F.col("_move") == move, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return runs.groupBy("ticker").agg(
+        F.sum("_months").alias("months"),
+        over(F.sum, 1).alias("up_months"),
+        over(F.sum, -1).alias("down_months"),
+        over(F.max, 1).alias("longest_up_run"),
+        over(F.max, -1).alias("longest_down_run"),
+        F.min("_worst").alias("worst_month_pct"),
+    )
+
+
 def cumulative_return_series(returns: DataFrame, cumulative: DataFrame, top: int = 5) -> DataFrame:
     """Running (not compounded) sum of daily returns for the ``top`` best tickers."""
     chosen = cumulative.where(F.col("return_pct").isNotNull()).orderBy(*best_return_first()).limit(top).select("ticker")

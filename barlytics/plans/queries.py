@@ -124,6 +124,11 @@ def calendar_month_returns(spark: SparkSession, folder: str) -> DataFrame:
     return R.calendar_month_returns(_usable(spark, folder))
 
 
+def growth_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """How steadily each ticker grew or fell month by month."""
+    return R.growth_consistency(R.calendar_month_returns(_usable(spark, folder)))
+
+
 def calendar_year_returns(spark: SparkSession, folder: str) -> DataFrame:
     """First-to-last close return per ticker and calendar year."""
     return R.calendar_year_returns(_usable(spark, folder)).select("ticker", "year", "return_pct")
@@ -320,12 +325,12 @@ def price_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's five most correlated peers."""
-    return C.top_correlated_peers(C.return_correlation(_usable(spark, folder)), 5)
+    return C.top_correlated_peers(C.return_correlation(_usable(spark, folder), best=5), 5)
 
 
 def sector_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Return correlations of ticker pairs sharing a sector."""
-    return C.sector_pair_correlation(C.return_correlation(_usable(spark, folder)), T.sector_map(spark, folder))
+    return C.sector_pair_correlation(_usable(spark, folder), T.sector_map(spark, folder))
 
 
 def sector_avg_correlation(spark: SparkSession, folder: str) -> DataFrame:

@@ -304,6 +304,46 @@ def test_report_extents_custom_grouping(spark):
     assert [tuple(r) for r in V.report_extents(movers, by=()).collect()] == [(2.0, -3.0, 3.0)]
 
 
+def test_peers_and_sector_pairs_agree_with_all_pairs(spark, panel):
+    usable = Q.usable_bars(panel)
+    every = {(r.stock_1, r.stock_2): r.correlation for r in C.return_correlation(usable).collect()}
+    peers = C.top_correlated_peers(C.return_correlation(usable, best=2), 2).collect()
+    for one in {a for a, _ in every}:
+        others = sorted((-round(c, 12), b) for (a, b), c in every.items() if a == one and b != one)
+        assert [r.stock_2 for r in sorted(peers, key=lambda r: r.rank) if r.stock_1 == one] == [b for _, b in others[:2]]
+    sheet = sectors_frame(spark, [*SHEET, ("Gap Co", "TECH", "GAP"), ("Gap Co", "TECH", "gap"), ("Gap Co", "UTIL", "GAP")])
+    pairs = C.sector_pair_correlation(usable, sheet)
+    members = {"TECH": {"AAA", "B&B", "GAP"}, "UTIL": {"FLAT", "NUL", "GAP"}}
+    want = {(s, a, b): c for s, m in members.items() for (a, b), c in every.items() if a in m and b in m}
+    got = {(r.sector, r.stock_1, r.stock_2): r.correlation for r in pairs.collect()}
+    assert got == pytest.approx(want) and pairs.count() == len(want)
+    means = {r.sector: (r.avg_correlation, r.pairs) for r in C.sector_avg_correlation(pairs).collect()}
+    tech = [c for (s, a, b), c in want.items() if s == "TECH" and a < b]
+    assert means["TECH"] == (pytest.approx(sum(tech) / len(tech)), len(tech))
+
+
+def test_usable_bars_compare_every_column(spark):
+    d = day("2024-01-01")
+    rows = [
+        ("SWAP", d, None, 5.0), ("SWAP", d, 5.0, None),
+        ("MONTH", d, 1.0, 1.0, None, None, 1, "2024-01"), ("MONTH", d, 1.0, 1.0, None, None, 1, "2023-12"),
+        ("SAME", d, 1.0, None), ("SAME", d, 1.0, None),
+        *[("UNKNOWN", d, 1.0, float(i)) for i in range(500)],
+    ]
+    assert [(r.ticker, r.open, r.close) for r in Q.usable_bars(bars_frame(spark, rows)).collect()] == [("SAME", 1.0, None)]
+
+
+def test_growth_consistency(spark):
+    changes = {"UP": [1.0, 2.0, None, 3.0, -4.0], "FLAT": [0.0, None], "DOWN": [-1.0, -2.0, 0.0, -3.0, 5.0]}
+    rows = [(t, f"2024-{m:02d}", c) for t, s in changes.items() for m, c in enumerate(s, 1)]
+    monthly = spark.createDataFrame(rows, "ticker string, month string, month_return_pct double")
+    assert {tuple(r) for r in R.growth_consistency(monthly).collect()} == {
+        ("UP", 4, 3, 1, 2, 1, -4.0),
+        ("FLAT", 1, 0, 0, 0, 0, 0.0),
+        ("DOWN", 5, 1, 3, 1, 2, -3.0),
+    }
+
+
 def test_correlation_matrix_with_given_columns(panel):
     pairs = C.return_correlation(Q.usable_bars(panel))
     matrix = C.correlation_matrix(pairs, ["AAA", "B&B"])
