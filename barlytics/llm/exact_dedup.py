@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import ship_by_value
-from barlytics.llm.storage import stored
+from barlytics.config import ship_by_value, stored
 
 HEAD_BYTES = 16
 PENDING_TEXTS = 2_000

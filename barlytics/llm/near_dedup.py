@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import ship_by_value
-from barlytics.llm.storage import connected_components, stored
+from barlytics.config import ship_by_value, stored
+from barlytics.llm.storage import connected_components
 
 SHINGLE_WORDS = 5
 MINIMA = 64

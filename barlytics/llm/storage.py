@@ -1,22 +1,11 @@
-"""Helpers shared by the text operators: stored intermediates, row filters, connected components."""
+"""Helpers shared by the text operators: row filters and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Steps that several later steps read are computed once, and a lost executor
-    costs a re-read of files instead of a recomputation.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from barlytics.config import stored
 
 
 def keep_listed(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
