@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from barlytics.config import bounded_broadcast, broadcast_rows_limit, ship_by_value, stored
 from barlytics.functions.keys import symbol_key, ticker_key
+from barlytics.operators.clusters import correlation_clusters
 from barlytics.operators.ranking import top_k_per_group
 from barlytics.operators.returns import daily_returns
 
@@ -399,11 +400,22 @@ def sector_pair_correlation(usable: DataFrame, sectors: DataFrame) -> DataFrame:
     Only tickers of one sector are compared; their returns are still aligned on
     the calendar of the whole market.
     """
+    return _correlate_sectors(usable, sectors)[1]
+
+
+def _correlate_sectors(usable: DataFrame, sectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (ticker, sector) rows of tickers with a sector, and the correlations within sectors."""
     bars, cal, n_tickers, n_dates = _sized_calendar(usable)
     keyed = bars.select("ticker").distinct().withColumn("_key", ticker_key("ticker"))
     owned = keyed.join(sheet_sectors(sectors), "_key").select("ticker", "sector")
     series = aligned_return_series(bars, cal)
-    return pairwise_correlation(series, True, False, n_tickers, n_dates, sectors=owned)
+    return owned, pairwise_correlation(series, True, False, n_tickers, n_dates, sectors=owned)
+
+
+def sector_correlation_clusters(usable: DataFrame, sectors: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each sector's tickers in clusters whose members all correlate at ``threshold`` or more."""
+    owned, pairs = _correlate_sectors(usable, sectors)
+    return correlation_clusters(owned, pairs, threshold)
 
 
 def sector_avg_correlation(sector_pairs: DataFrame) -> DataFrame:

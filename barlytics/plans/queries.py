@@ -338,6 +338,11 @@ def sector_avg_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return C.sector_avg_correlation(sector_pair_correlation(spark, folder))
 
 
+def sector_correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sector's tickers in clusters of mutually correlated returns, for diversification views."""
+    return C.sector_correlation_clusters(_usable(spark, folder), T.sector_map(spark, folder))
+
+
 # -- risk and performance over time -------------------------------------------
 
 
