@@ -41,28 +41,6 @@ def _run(writer, available_now: bool):
 # -- per-ticker averages --------------------------------------------------------------
 
 
-def _point(spark: SparkSession, root: str, version: int) -> None:
-    """Record ``version`` as the current one (a one-row table beside the versions)."""
-    spark.createDataFrame([(int(version),)], "version bigint").write.mode("overwrite").parquet(f"{root}/current")
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{root}/current").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return None if row is None else int(row["version"])
-
-
-def _read_current(spark: SparkSession, root: str) -> DataFrame:
-    version = current_version(spark, root)
-    if version is None:
-        raise RuntimeError(f"no state has been written under {root}")
-    return spark.read.parquet(f"{root}/v={version}")
-
-
 def ticker_average_state(bars: DataFrame) -> DataFrame:
     """Streaming per-ticker sums and counts of close and volume."""
     return bars.groupBy("ticker").agg(
@@ -74,15 +52,14 @@ def ticker_average_state(bars: DataFrame) -> DataFrame:
 
 
 def run_ticker_averages(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Keep per-ticker averages current; each batch writes the whole table as version ``v=<batch>``."""
+    """Keep per-ticker sums and counts current; each batch writes the tickers that changed to ``batch=<id>``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
-        _point(batch.sparkSession, out, batch_id)
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = (
         ticker_average_state(bars)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
@@ -90,9 +67,10 @@ def run_ticker_averages(bars: DataFrame, out: str, checkpoint: str, available_no
 
 
 def read_ticker_averages(spark: SparkSession, out: str) -> DataFrame:
-    """The current per-ticker averages written by :func:`run_ticker_averages`."""
-    state = _read_current(spark, out)
-    return state.select(
+    """The current per-ticker averages: each ticker's row of the latest batch that changed it."""
+    state = F.struct("batch", "close_sum", "close_n", "volume_sum", "volume_n")
+    latest = spark.read.parquet(out).groupBy("ticker").agg(F.max(state).alias("s")).select("ticker", "s.*")
+    return latest.select(
         "ticker",
         F.try_divide(F.col("close_sum"), F.col("close_n")).alias("avg_price"),
         F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n")).alias("avg_volume"),
