@@ -44,8 +44,9 @@ def equal_groups(texts: list[bytes]) -> Iterator[list[int]]:
                 todo.append((part, at + width, width * 4))
 
 
-def _top(ids: Iterable[int | None]) -> int | None:
-    return max((i for i in ids if i is not None), default=None)
+def _top(rows: Iterable[tuple[int | None, int]]) -> tuple[int | None, int]:
+    """The ``(id, row)`` that stays: the largest id, then the largest row number; a NULL id comes last."""
+    return max(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
 
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,23 +56,27 @@ def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = batch.column(1).to_pylist()
         texts = [(t or b"").lower() for t in batch.column(2).to_pylist()]
         n = len(texts)
-        group, size, top, text, digest = [0] * n, [None] * n, [None] * n, [None] * n, [b""] * n
+        group, size, text, digest = [0] * n, [None] * n, [None] * n, [b""] * n
+        top_id, top_row = [None] * n, [None] * n
         for members in equal_groups(texts):
             first = members[0]
             sha = hashlib.sha256(texts[first]).hexdigest()
             for i in members:
                 group[i], digest[i] = rows[first], sha
-            size[first], top[first], text[first] = len(members), _top(ids[i] for i in members), texts[first]
+            size[first], text[first] = len(members), texts[first]
+            top_id[first], top_row[first] = _top((ids[i], rows[i]) for i in members)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids, pa.int64()),
+                pa.array(rows, pa.int64()),
                 pa.array(group, pa.int64()),
                 pa.array(digest, pa.string()),
                 pa.array(size, pa.int64()),
-                pa.array(top, pa.int64()),
+                pa.array(top_id, pa.int64()),
+                pa.array(top_row, pa.int64()),
                 pa.array(text, pa.binary()),
             ],
-            ["doc_id", "grp", "sha", "members", "top_id", "body"],
+            ["doc_id", "row", "grp", "sha", "members", "top_id", "top_row", "body"],
         )
 
 
@@ -88,21 +93,21 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for _, groups in collapse(pending):
             keep, total = _top(g[1] for g in groups), sum(g[2] for g in groups)
-            out += [(g[0], keep, total) for g in groups]
+            out += [(g[0], *keep, total) for g in groups]
         columns = list(zip(*out))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["grp", "keep_id", "group_size"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["grp", "keep_id", "keep_row", "group_size"])
 
     key, pending, done = None, [], []
     limit = PENDING_TEXTS
     for batch in batches:
-        for length, head, grp, top, members, body in zip(*(c.to_pylist() for c in batch.columns)):
+        for length, head, grp, top_id, top_row, members, body in zip(*(c.to_pylist() for c in batch.columns)):
             if (length, head) != key:
                 done += pending
                 pending, key, limit = [], (length, head), PENDING_TEXTS
                 if len(done) >= PENDING_TEXTS:
                     yield emit(done)
                     done = []
-            pending.append((body, [(grp, top, members)]))
+            pending.append((body, [(grp, (top_id, top_row), members)]))
             if len(pending) >= limit:
                 pending = collapse(pending)
                 limit = max(PENDING_TEXTS, 2 * len(pending))
@@ -110,23 +115,24 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit(done + pending)
 
 
-def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when identical after lower-casing A-Z; the largest id of equal
     texts stays.  A NULL text counts as empty.  A NULL id is never chosen while the
-    group has another; if it has none, ``keep_id`` is NULL and its rows are kept.
-    Rows that repeat an id and a text share one fate.  Other columns are ignored.
+    group has another; if it has none, ``keep_id`` is NULL.  Exactly one row of a group
+    is ``kept``, also where rows repeat an id or have none.  ``row_col`` names a column
+    of distinct numbers, which then comes back as ``row``.  Other columns are ignored.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.monotonically_increasing_id().alias("_row"),
+        (F.col(row_col).cast("long") if row_col else F.monotonically_increasing_id()).alias("_row"),
         F.col(text_col).cast("binary").alias("_body"),
     )
     local = stored(
         rows.mapInArrow(
             _collapse_batches,
-            "doc_id long, grp long, sha string, members long, top_id long, body binary",
+            "doc_id long, row long, grp long, sha string, members long, top_id long, top_row long, body binary",
         ),
         "exact-dedup",
     )
@@ -135,20 +141,22 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.substring("body", 1, HEAD_BYTES).alias("head"),
         "grp",
         "top_id",
+        "top_row",
         "members",
         "body",
     )
     merged = (
         firsts.repartition("length", "head")
         .sortWithinPartitions("length", "head")
-        .mapInArrow(_merge_runs, "grp long, keep_id long, group_size long")
+        .mapInArrow(_merge_runs, "grp long, keep_id long, keep_row long, group_size long")
     )
-    return local.select("doc_id", "grp", "sha").join(merged, "grp").select(
+    return local.select("doc_id", "row", "grp", "sha").join(merged, "grp").select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
         F.col("sha").alias("text_sha256"),
+        *(["row"] if row_col else []),
     )
 
 

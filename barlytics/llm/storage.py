@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: row filters and connected components."""
+"""Helpers shared by the text operators: numbered rows and connected components."""
 
 from __future__ import annotations
 
@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from barlytics.config import stored
 
 
-def keep_listed(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in the one-column table ``ids``; a NULL id matches a NULL id."""
-    wanted = ids.toDF("_kept_id").distinct()
-    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_kept_id"]), "left_semi")
+def numbered(docs: DataFrame, name: str = "numbered") -> DataFrame:
+    """``row, doc``: the rows of ``docs`` as structs, each with a number of its own.
+
+    The numbers are stored with the rows, so a decision about one row reaches that row
+    even where ids repeat or are missing.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def keep_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents of :func:`numbered` rows whose ``row`` is in ``chosen``."""
+    return rows.join(chosen.select("row"), "row", "left_semi").select("doc.*")
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:

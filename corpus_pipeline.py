@@ -2,8 +2,9 @@
 
 Every stage reads all rows its predecessor kept and is written as Parquet before the next
 one starts, so a lost executor costs at most part of one stage.  All stages but the last
-return the columns of ``documents``.  Rows that share a ``doc_id`` are kept or dropped
-together; NULL texts count as empty.
+return the columns of ``documents``.  Both deduplication stages decide on single rows, so
+one document of each group stays even where ids repeat or are NULL; NULL texts count as
+empty.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from barlytics.llm.exact_dedup import exact_dedup
 from barlytics.llm.near_dedup import near_dedup
 from barlytics.llm.packing import pack_documents
 from barlytics.llm.personal_data import masked_text
-from barlytics.llm.storage import keep_listed
+from barlytics.llm.storage import keep_rows, numbered
 from barlytics.llm.toxicity import threshold, toxicity_score, train_on_labels
 from barlytics.sources.tables import read_table
 
@@ -29,12 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each set of equal texts."""
-    return keep_listed(docs, exact_dedup(docs).where("kept").select("doc_id"))
+    rows = numbered(docs)
+    return keep_rows(rows, exact_dedup(rows.select("row", "doc.doc_id", "doc.text"), row_col="row").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return keep_listed(docs, near_dedup(docs).where("kept").select("doc_id"))
+    rows = numbered(docs)
+    groups = near_dedup(rows.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    return keep_rows(rows, groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,3 +61,19 @@ def test_scores_of_odd_tables(spark):
     assert len(scores) == 4
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in scores)
     assert score_documents(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_copies_without_own_ids(spark):
+    texts = invented(6)
+    near = " ".join(invented(30)[20:24])
+    rows = [(1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (4, texts[3]), (None, texts[4])]
+    rows += [(5, near), (5, near + " more"), (None, near + " again")]
+    docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in rows], DOCS).repartition(3)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in exact.collect() if near not in r.text) == sorted(
+        [(texts[1], 1), (texts[2], None), (texts[3], 4), (texts[4], None)]
+    )
+    assert exact.where(exact.text.startswith(near)).count() == 3
+    left = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert [r.doc_id for r in left.where(left.text.startswith(near)).collect()] == [5]
+    assert left.count() == 5
