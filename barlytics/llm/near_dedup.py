@@ -11,7 +11,8 @@ compared exactly, in blocks of bounded size: a group larger than a block is deal
 pairs of its blocks, so no task holds more than two blocks and no pair is lost.
 
 Two texts of similarity 0.85 miss each other in all bands with probability
-(1 - 0.85**4)**16 = 8e-6, and an estimate more than 0.28 too low is rarer still.
+(1 - 0.85**4)**16 = 8e-6, two of similarity 0.8 with 2e-4; an estimate more than 0.28 too
+low is rarer still.
 """
 
 from __future__ import annotations

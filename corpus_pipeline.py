@@ -21,6 +21,9 @@ from barlytics.llm.storage import keep_rows, numbered
 from barlytics.llm.toxicity import threshold, toxicity_score, train_on_labels
 from barlytics.sources.tables import read_table
 
+# Documents that share this much of their five-word shingles are near-duplicates.
+NEAR_COPY = 0.8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score at or above their language's threshold."""
@@ -37,7 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     rows = numbered(docs)
-    groups = near_dedup(rows.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    groups = near_dedup(rows.select("row", "doc.text"), NEAR_COPY, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     return keep_rows(rows, groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row"))
 

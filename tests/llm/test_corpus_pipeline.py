@@ -77,3 +77,11 @@ def test_one_row_stays_of_copies_without_own_ids(spark):
     left = corpus_pipeline.drop_near_copies(spark, exact, "")
     assert [r.doc_id for r in left.where(left.text.startswith(near)).collect()] == [5]
     assert left.count() == 5
+
+
+def test_near_copies_from_four_fifths_on(spark):
+    words = [f"w{k}" for k in range(53)]
+    texts = [" ".join(words), " ".join(words[:26] + ["changed"] + words[27:])]  # 44 of 54 shingles shared
+    apart = " ".join(words[:15] + ["changed"] + words[16:37] + ["again"] + words[38:])  # 39 of 59
+    docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in enumerate([*texts, apart])], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
