@@ -1,7 +1,8 @@
 """The text operators applied to a folder of corpus tables, one function per job.
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic) and ``conversations`` (conv_id, turn, role, text) as Parquet.
+quality, toxic), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id,
+embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from barlytics.llm import byte_bpe, chat_format, exact_dedup, license_scan, near_dedup, packing, personal_data, toxicity
 from barlytics.llm import quality_rules as rules
 from barlytics.llm.repeated_passages import remove_repeats
+from barlytics.llm.whitening import whiten
 from barlytics.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -74,3 +76,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that repeat in the corpus are removed."""
     return remove_repeats(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on its four leading principal components, each scaled to variance 1."""
+    return whiten(read_table(spark, folder, "embeddings"))
