@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm import byte_bpe, chat_format, exact_dedup, license_scan, near_dedup, packing, personal_data, toxicity
 from barlytics.llm import quality_rules as rules
+from barlytics.llm.markov_model import score_texts
 from barlytics.llm.repeated_passages import remove_repeats
 from barlytics.llm.whitening import whiten
 from barlytics.sources.tables import read_table
@@ -81,3 +82,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable embedding on its four leading principal components, each scaled to variance 1."""
     return whiten(read_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one document in seven, chosen by its id, is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("train")))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
