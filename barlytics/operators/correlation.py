@@ -65,7 +65,7 @@ def align_closes(usable: DataFrame) -> DataFrame:
     index, broadcast when the date count allows), then the closes are attached
     with a left join on (ticker, date).
     """
-    bars, cal, _, n_dates = _sized_calendar(usable)
+    bars, cal, _, n_dates = sized_calendar(usable)
     tickers = bars.select("ticker").distinct()
     grid = tickers.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_dates - 1))).alias("idx"))
     dated = grid.join(cal, "idx").select("ticker", "date")
@@ -121,13 +121,15 @@ def _dense(block: pd.DataFrame, n_dates: int, aligned: bool, shift: bool):
     return names, x
 
 
-def _pair_stats(a: np.ndarray, b: np.ndarray):
+def _pair_sums(a: np.ndarray, b: np.ndarray):
+    """Per pair of columns, over the dates both have: count, sums, sums of squares, cross products."""
     ma, mb = (~np.isnan(a)).astype(np.float64), (~np.isnan(b)).astype(np.float64)
     a0, b0 = np.nan_to_num(a), np.nan_to_num(b)
-    n = ma.T @ mb
-    sa, sb = a0.T @ mb, ma.T @ b0
-    saa, sbb = (a0 * a0).T @ mb, ma.T @ (b0 * b0)
-    sab = a0.T @ b0
+    return ma.T @ mb, a0.T @ mb, ma.T @ b0, (a0 * a0).T @ mb, ma.T @ (b0 * b0), a0.T @ b0
+
+
+def _pair_stats(a: np.ndarray, b: np.ndarray):
+    n, sa, sb, saa, sbb, sab = _pair_sums(a, b)
     with np.errstate(divide="ignore", invalid="ignore"):
         va = saa - sa * sa / n
         vb = sbb - sb * sb / n
@@ -136,10 +138,11 @@ def _pair_stats(a: np.ndarray, b: np.ndarray):
         unsure = (n >= 2) & ~((va > 1e-9 * saa) & (vb > 1e-9 * sbb))
     ok = (n >= 2) & ~unsure & ~np.isnan(corr)
     # Sums cannot tell a constant series from one that barely moves: such pairs are
-    # computed again from their two columns.  Wholly constant series never qualify.
-    unsure &= _varies(a)[:, None] & _varies(b)[None, :]
+    # computed again from their two columns.  Series that are 0 on all shared dates, as
+    # returns are after a ticker's last bar, and wholly constant ones never qualify.
+    unsure &= (saa > 0) & (sbb > 0) & _varies(a)[:, None] & _varies(b)[None, :]
     for i, j in np.argwhere(unsure):
-        shared = ma[:, i] * mb[:, j] > 0
+        shared = ~np.isnan(a[:, i]) & ~np.isnan(b[:, j])
         x, y = a[shared, i], b[shared, j]
         if np.ptp(x) > 0 and np.ptp(y) > 0:
             x, y = x - x.mean(), y - y.mean()
@@ -208,6 +211,34 @@ def _correlate_tiles(n_dates: int, best: int | None, columns: list[str]):
     return kernel
 
 
+SUM_COLUMNS = ["days", "sum_1", "sum_2", "squares_1", "squares_2", "products"]
+
+
+def _sum_tiles(n_dates: int):
+    """Sums of every unordered pair of two blocks' tickers that share a date, each ticker's pair with itself included."""
+
+    def kernel(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        bi, bj = int(key[1]), int(key[2])
+        by_block = {int(r["block"]): r for _, r in blocks.iterrows()}
+        columns = ["stock_1", "stock_2", *SUM_COLUMNS]
+        if bi not in by_block or bj not in by_block:  # no ticker hashed into one of them
+            return pd.DataFrame(columns=columns, dtype=object)
+        names_a, a = _unpack(by_block[bi], n_dates)
+        names_b, b = (names_a, a) if bi == bj else _unpack(by_block[bj], n_dates)
+        sums = _pair_sums(a, b)
+        shared = np.triu(sums[0]) if bi == bj else sums[0]
+        i, j = np.nonzero(shared)
+        one, two = names_a[i], names_b[j]
+        swap = one > two
+        out = {"stock_1": np.where(swap, two, one), "stock_2": np.where(swap, one, two)}
+        values = [s[i, j] for s in sums]
+        for left, right in ((1, 2), (3, 4)):
+            values[left], values[right] = np.where(swap, values[right], values[left]), np.where(swap, values[left], values[right])
+        return pd.DataFrame(out | dict(zip(SUM_COLUMNS, values)))[columns]
+
+    return kernel
+
+
 def pairwise_correlation(
     series: DataFrame,
     aligned: bool,
@@ -216,6 +247,7 @@ def pairwise_correlation(
     n_dates: int,
     best: int | None = None,
     sectors: DataFrame | None = None,
+    sums: bool = False,
 ) -> DataFrame:
     """All ordered-pair correlations of ``series`` rows (ticker, idx, value[, carry]).
 
@@ -228,6 +260,9 @@ def pairwise_correlation(
     of one sector are compared, once per sector they share; the result then has
     ``sector`` as its first column.
 
+    With ``sums`` the result is not the correlations but the sums they come from,
+    one row per unordered pair (``stock_1 <= stock_2``).
+
     Two stages: each block of tickers is packed once into a dense matrix (one
     row of float64 bytes per block), then every block row is sent to the B
     tile pairs it belongs to, and one task per tile pair forms the pair sums.
@@ -235,6 +270,10 @@ def pairwise_correlation(
     spark = series.sparkSession
     schema = PAIR_SCHEMA if sectors is None else f"sector string, {PAIR_SCHEMA}"
     columns = [field.split()[0] for field in schema.split(", ")]
+    kernel = _correlate_tiles(n_dates, best, columns)
+    if sums:
+        kernel = _sum_tiles(n_dates)
+        schema = "stock_1 string, stock_2 string, " + ", ".join(f"{c} double" for c in SUM_COLUMNS)
     if n_tickers == 0:
         return spark.createDataFrame([], schema)
     block_cells = int(spark.conf.get(BLOCK_CELLS_KEY, str(DEFAULT_BLOCK_CELLS)))
@@ -282,11 +321,11 @@ def pairwise_correlation(
     return (
         routed.repartition(n_pairs, "sector", "bi", "bj")
         .groupBy("sector", "bi", "bj")
-        .applyInPandas(_correlate_tiles(n_dates, best, columns), schema)
+        .applyInPandas(kernel, schema)
     )
 
 
-def _sized_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+def sized_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
     """Store ``bars``; return them with the numbered calendar and the ticker and date counts.
 
     One aggregation gives both counts; the date count is also the bound that
@@ -327,13 +366,13 @@ def return_correlation(usable: DataFrame, best: int | None = None) -> DataFrame:
     calendar, the sizes, the returns and the tiles, so they are written once to
     the checkpoint folder and read back by each.
     """
-    bars, cal, n_tickers, n_dates = _sized_calendar(usable)
+    bars, cal, n_tickers, n_dates = sized_calendar(usable)
     return pairwise_correlation(aligned_return_series(bars, cal), True, False, n_tickers, n_dates, best)
 
 
 def price_correlation(usable: DataFrame) -> DataFrame:
     """Correlation of stored closes on the dates both tickers traded, every ordered pair."""
-    bars, cal, n_tickers, n_dates = _sized_calendar(usable.where(F.col("close").isNotNull()))
+    bars, cal, n_tickers, n_dates = sized_calendar(usable.where(F.col("close").isNotNull()))
     series = bars.join(cal, "date").select("ticker", "idx", F.col("close").alias("value"))
     return pairwise_correlation(series, False, True, n_tickers, n_dates)
 
@@ -405,7 +444,7 @@ def sector_pair_correlation(usable: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def _correlate_sectors(usable: DataFrame, sectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The (ticker, sector) rows of tickers with a sector, and the correlations within sectors."""
-    bars, cal, n_tickers, n_dates = _sized_calendar(usable)
+    bars, cal, n_tickers, n_dates = sized_calendar(usable)
     keyed = bars.select("ticker").distinct().withColumn("_key", ticker_key("ticker"))
     owned = keyed.join(sheet_sectors(sectors), "_key").select("ticker", "sector")
     series = aligned_return_series(bars, cal)
