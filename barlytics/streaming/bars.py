@@ -6,9 +6,9 @@ it after a stop, neither losing nor repeating a file.
 
 * :func:`run_ticker_averages` - Spark's streaming aggregation keeps per-ticker
   sums and counts in the state store (partial aggregation in every task).
-* :func:`run_latest_bars` - arriving rows are appended to a day-partitioned
-  table and each ticker's latest date is kept in the state store; the latest
-  bars and their breadth are a semi join of the two at read time.
+* :func:`run_latest_bars` - one stateful operator holds each ticker's rows on
+  its latest date; older rows are dropped, so its state does not grow with the
+  history, and a ticker's rows and date always change together.
 * :func:`run_bar_quarantine` - stateless: every row is routed to
   ``status=clean`` or ``status=quarantined`` by a Parquet file sink, which is
   exactly-once through its own commit log.
@@ -16,14 +16,19 @@ it after a stop, neither losing nor repeating a file.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barlytics.config import bounded_broadcast
+from barlytics.config import ship_by_value
 from barlytics.operators import market as M
 from barlytics.operators import quality as Q
 from barlytics.schemas import BAR_COLUMNS, BAR_SCHEMA
+from barlytics.streaming.updates import read_updates, update_writer
 
 
 def read_bar_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -51,26 +56,31 @@ def ticker_average_state(bars: DataFrame) -> DataFrame:
     )
 
 
-def run_ticker_averages(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Keep per-ticker sums and counts current; each batch writes the tickers that changed to ``batch=<id>``."""
+AVERAGE_STATE = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("close_sum", T.DoubleType()),
+        T.StructField("close_n", T.LongType()),
+        T.StructField("volume_sum", T.LongType()),
+        T.StructField("volume_n", T.LongType()),
+    ]
+)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
+def run_ticker_averages(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep per-ticker sums and counts current; each batch writes the tickers that changed (see ``updates``)."""
     writer = (
         ticker_average_state(bars)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(update_writer(out, "ticker"))
     )
     return _run(writer, available_now)
 
 
 def read_ticker_averages(spark: SparkSession, out: str) -> DataFrame:
-    """The current per-ticker averages: each ticker's row of the latest batch that changed it."""
-    state = F.struct("batch", "close_sum", "close_n", "volume_sum", "volume_n")
-    latest = spark.read.parquet(out).groupBy("ticker").agg(F.max(state).alias("s")).select("ticker", "s.*")
-    return latest.select(
+    """The current per-ticker averages, from the sums written by :func:`run_ticker_averages`."""
+    return read_updates(spark, out, "ticker", AVERAGE_STATE).select(
         "ticker",
         F.try_divide(F.col("close_sum"), F.col("close_n")).alias("avg_price"),
         F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n")).alias("avg_volume"),
@@ -79,58 +89,59 @@ def read_ticker_averages(spark: SparkSession, out: str) -> DataFrame:
 
 # -- latest bars and breadth ------------------------------------------------------------
 
+_ROWS = T.StructType([T.StructField(c, T.StringType()) for c in ("ticker", "day", "bar")])
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-def run_latest_bars(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Keep each ticker's latest bars current as rows arrive.
 
-    Two streaming queries over the same source, each with its own checkpoint:
+def _newest_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop rows older than their ticker's latest in the same batch, before anything is shuffled."""
+    for rows in batches:
+        yield rows[rows["day"] == rows.groupby("ticker")["day"].transform("max")]
 
-    * every arriving row is appended to ``<out>/rows``, partitioned by the
-      calendar month of its date (``bar_month``), through a Parquet file sink
-      (exactly-once through its commit log);
-    * each ticker's latest date is kept in Spark's state store (a partial
-      aggregation, so a ticker with very many rows is spread over tasks), and
-      every batch writes the tickers whose latest date changed to
-      ``<out>/dates/batch=<id>``; a replayed batch rewrites its own folder.
 
-    No state is rewritten whole: per batch, the rows and the changed tickers
-    are written.  :func:`read_latest_bars` joins the two.
-    """
+def _keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge arriving rows into the ticker's latest ones; return them all if they changed."""
+    day, bars = state.get if state.exists else ("", [])
+    bars, changed = list(bars), False
+    for rows in batches:
+        newest = rows["day"].max()
+        if newest < day:
+            continue
+        if newest > day:
+            day, bars = newest, []
+        bars += rows.loc[rows["day"] == newest, "bar"].tolist()
+        changed = True
+    if changed:
+        state.update((day, bars))
+        yield pd.DataFrame({"ticker": key[0], "day": day, "bar": bars})
 
-    def publish_dates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/dates/batch={batch_id}")
 
-    rows = (
-        bars.withColumn("bar_month", F.date_format("date", "yyyy-MM"))
-        .writeStream.format("parquet")
-        .option("path", f"{out}/rows")
-        .option("checkpointLocation", f"{checkpoint}/rows")
-        .partitionBy("bar_month")
-        .outputMode("append")
+def run_latest_bars(bars: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep each ticker's rows on its latest date current as rows arrive.
+
+    A row older than its ticker's latest date changes nothing, another row on that date joins the
+    set, a newer one replaces it; rows without a ticker or date are ignored.  One query does it all: every
+    task first drops rows that its own newer ones replace, so a ticker with very many rows sends
+    few of them on.  Tickers that changed are written batch by batch (see ``updates``).
+    """
+    packed = bars.where("ticker is not null and date is not null").select(
+        "ticker",
+        F.date_format("date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("day"),
+        F.to_json(F.struct(*BAR_COLUMNS), _JSON).alias("bar"),
     )
-    dates = (
-        bars.where(F.col("date").isNotNull())
+    latest = (
+        packed.mapInPandas(_newest_of_batches, _ROWS)
         .groupBy("ticker")
-        .agg(F.max("date").alias("date"))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/dates")
-        .foreachBatch(publish_dates)
+        .applyInPandasWithState(_keep_newest, _ROWS, "day string, bars array<string>", "update", GroupStateTimeout.NoTimeout)
     )
-    return [_run(rows, available_now), _run(dates, available_now)]
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _run(writer.foreachBatch(update_writer(out, "ticker")), available_now)
 
 
 def read_latest_bars(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of each ticker on its latest date, from the tables of :func:`run_latest_bars`.
-
-    The latest dates (one row per ticker after folding the batches) filter
-    the rows by a semi join on (ticker, date, bar_month); the month term lets
-    Spark prune the row table to the months that hold some ticker's latest bar.
-    """
-    dates = spark.read.parquet(f"{out}/dates").groupBy("ticker").agg(F.max("date").alias("date"))
-    latest = bounded_broadcast(dates.withColumn("bar_month", F.date_format("date", "yyyy-MM")))
-    stored = T.StructType(list(BAR_SCHEMA.fields) + [T.StructField("bar_month", T.StringType())])
-    rows = spark.read.schema(stored).parquet(f"{out}/rows")
-    return rows.join(latest, ["ticker", "date", "bar_month"], "left_semi").select(*BAR_COLUMNS)
+    """Rows of each ticker on its latest date, as written by :func:`run_latest_bars`."""
+    rows = read_updates(spark, out, "ticker", _ROWS)
+    return rows.select(F.from_json("bar", BAR_SCHEMA, _JSON).alias("bar")).select("bar.*").select(*BAR_COLUMNS)
 
 
 def read_market_breadth(spark: SparkSession, out: str) -> DataFrame:
@@ -163,3 +174,6 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("status") == "clean").select(*BAR_COLUMNS)
+
+
+ship_by_value(__name__)

@@ -6,12 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlytics.operators import market as M
 from barlytics.operators import quality as Q
 from barlytics.sources import yaml_snapshots as Y
 from barlytics.streaming import bars as B
 from barlytics.streaming import snapshots as S
+from barlytics.streaming.updates import read_updates, update_writer
 from tests.compare import mismatch
 from tests.conftest import bars_frame, day
 
@@ -58,6 +62,45 @@ def test_latest_bars_and_breadth_across_restart(spark, scratch):
     assert mismatch(B.read_market_breadth(spark, out).toPandas(), M.market_breadth(everything).toPandas()) is None
 
 
+def test_latest_bars_between_batches(spark, scratch):
+    """After every batch each ticker seen so far has all rows of its latest date, late rows or not."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    seen = []
+    for i, chunk in enumerate([*_chunks(), [("A", day("2024-01-01"), 1.0, 1.0)], [("U", day("2024-01-03"), 2.0, None)]]):
+        _land(spark, landing, chunk, i)
+        B.run_latest_bars(B.read_bar_stream(spark, landing + "/*"), out, ckpt)
+        seen += chunk
+        assert mismatch(B.read_latest_bars(spark, out).toPandas(), M.latest_bars(bars_frame(spark, seen)).toPandas()) is None
+
+
+def test_updates_stay_few_and_survive_a_crash(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    write, state = update_writer(scratch, "k", whole_every=3), {}
+    for n in range(14):
+        changed = {f"k{n % 5}": [n, n + 1], f"k{n % 2}": [n]}
+        rows = spark.createDataFrame([(k, v) for k, vs in changed.items() for v in vs], schema)
+        if n in (7, 8):
+            broken = rows.withColumn("v", F.when(F.col("v") == n, F.raise_error(F.lit("lost"))).otherwise(F.col("v")).cast("long"))
+            with pytest.raises(Exception, match="lost"):
+                write(broken, n)
+            assert current(spark, scratch, schema) == state
+        write(rows, n)
+        if n == 8:  # the stream repeats a batch whose end it did not record, also after a restart
+            write = update_writer(scratch, "k", whole_every=3)
+            write(rows, n)
+        state |= {k: sorted(vs) for k, vs in changed.items()}
+        assert current(spark, scratch, schema) == state
+    left = sorted(int(f.split("=")[1]) for f in os.listdir(scratch) if f.startswith("batch="))
+    assert [n for n in left if n > 8] == [9, 10, 11, 12, 13] and 8 in left
+
+
+def current(spark, out, schema):
+    found = {}
+    for r in read_updates(spark, out, "k", schema).collect():
+        found[r.k] = sorted([*found.get(r.k, []), r.v])
+    return found
+
+
 def test_ticker_averages_across_restart(spark, scratch):
     out, everything = _run_in_two_parts(spark, scratch, B.run_ticker_averages)
     assert mismatch(B.read_ticker_averages(spark, out).toPandas(), M.ticker_averages(everything).toPandas()) is None
