@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.config import ship_by_value, stored, work_dir
@@ -23,6 +23,8 @@ from barlytics.config import ship_by_value, stored, work_dir
 IDS_IN_LIST = 4096
 # A node's row is repeated for at most this many groups of children when they look it up.
 CHILD_GROUPS = 62
+# Turns after which a conversation that no other one follows is taken out of the rounds.
+FIRST_CUT = 16
 
 
 def ordered_turns(turns: DataFrame) -> DataFrame:
@@ -83,6 +85,58 @@ def endings(conversations: DataFrame) -> DataFrame:
     )
 
 
+def split_tails(ended: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take the turns that only one distinct conversation has off the deep ones.
+
+    Returns the rows to peel, and the finished nodes below them.  A conversation is cut at the first
+    of 16, 32, 64... turns from which on no other one follows it, so the number of rounds depends on
+    how deep conversations are shared, not on how long they are.
+    """
+    leaf = {"n_children": 0, "n_leaves": 0, "saved": 0, "groups": 0}
+    whole = ended.withColumns({name: F.lit(value).cast("long") for name, value in leaf.items()})
+    peeled, tails, cut = [], [], FIRST_CUT
+    while (whole.agg(F.max("depth")).first()[0] or 0) > cut:
+        followers = whole.where(F.col("depth") > cut).groupBy(F.slice("path", 1, cut)).agg(
+            F.count("*").alias("rows"), F.first(F.struct("*")).alias("row")
+        )
+        alone = stored(followers.where("rows = 1").select("row.*"), "tails")
+        whole = whole.join(alone.select("conv_id"), "conv_id", "left_anti")
+        repeats, longer = F.col("n_convs") - 1, F.col("depth") > cut + 1
+        below = F.aggregate(F.slice("path", F.lit(cut + 2), F.size("path")), F.lit(0).cast("long"), lambda total, t: total + t.bytes)
+        peeled.append(
+            alone.withColumns(
+                {
+                    "path": F.slice("path", 1, cut + 1),
+                    "depth": F.lit(cut + 1).cast("long"),
+                    "ends": F.when(~longer, F.col("ends")),
+                    "n_children": longer.cast("long"),
+                    "n_leaves": longer.cast("long"),
+                    "saved": repeats * below,
+                }
+            )
+        )
+        up = Window.partitionBy("conv_id").orderBy(F.desc("at"))
+        tails.append(
+            alone.select("*", F.posexplode("path").alias("at", "turn")).where(F.col("at") > cut).select(
+                "conv_id",
+                (F.col("at") + 1).cast("long").alias("depth"),
+                F.col("conv_id").alias("parent_conv_id"),
+                "n_convs",
+                (F.col("at") + 1 < F.col("depth")).cast("long").alias("n_children"),
+                F.lit(1).cast("long").alias("n_leaves"),
+                F.sum(repeats * F.col("turn.bytes")).over(up).alias("saved"),
+                F.when(F.col("at") + 1 == F.col("depth"), F.col("ends")).alias("ends"),
+            )
+        )
+        cut *= 2
+    for part in peeled:
+        whole = whole.unionByName(part)
+    below = None
+    for part in tails:
+        below = part if below is None else below.unionByName(part)
+    return stored(whole, "openings"), below
+
+
 def conversation_tree(conversations: DataFrame) -> DataFrame:
     """Every distinct opening of the conversations, with what its subtree holds.
 
@@ -93,12 +147,10 @@ def conversation_tree(conversations: DataFrame) -> DataFrame:
     ``n_children``, ``n_leaves`` (childless nodes of its subtree), ``saved_tokens`` (bytes of text
     that the members of the subtree's nodes need not repeat) and ``ends_sha256`` (SHA-256 of the
     ids of conversations that end here, ascending and joined by commas).  No conversations give no
-    rows.  The number of rounds is the number of turns of the longest conversation.
+    rows.
     """
     spark = conversations.sparkSession
-    ended = stored(endings(conversations).withColumn("depth", F.size("path").cast("long")).orderBy("depth"), "endings")
-    leaf = {"n_children": 0, "n_leaves": 0, "saved": 0, "groups": 0}
-    ended = ended.withColumns({name: F.lit(value).cast("long") for name, value in leaf.items()})
+    ended, tails = split_tails(stored(endings(conversations).withColumn("depth", F.size("path").cast("long")), "endings"))
     out, folders, nodes = work_dir(spark, "conversation-tree"), [], None
     for depth in range(ended.agg(F.max("depth")).first()[0] or 0, -1, -1):
         level = ended.where(F.col("depth") == depth).drop("depth")
@@ -136,15 +188,11 @@ def conversation_tree(conversations: DataFrame) -> DataFrame:
         F.col("path").alias("parent"), F.explode(used).alias("child_group"), F.col("conv_id").alias("parent_conv_id")
     )
     parent = F.when(F.col("depth") > 0, F.slice("path", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0)).cast("int")))
-    return tree.withColumn("parent", parent).join(parents, ["parent", "child_group"], "left").select(
-        "conv_id",
-        "depth",
-        "parent_conv_id",
-        "n_convs",
-        "n_children",
-        "n_leaves",
-        F.col("saved").alias("saved_tokens"),
-        F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved", "ends"]
+    rows = tree.withColumn("parent", parent).join(parents, ["parent", "child_group"], "left").select(*columns)
+    rows = rows if tails is None else rows.unionByName(tails)
+    return rows.select(
+        *columns[:-2], F.col("saved").alias("saved_tokens"), F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256")
     )
 
 

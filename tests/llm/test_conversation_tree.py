@@ -37,6 +37,9 @@ def test_tree(spark):
     choices = [("user", "hé"), ("user", ""), ("assistant", "yes"), ("assistant", "no " * 50)]
     conversations = [(i * 997, rng.choices(choices, k=rng.choice([0, 1, 2, 3, 4, 9]))) for i in range(-3, 150)]
     conversations += [(10**6 + i, choices[:2]) for i in range(300)]
+    long = [("user", f"turn {k}") for k in range(36)]
+    conversations += [(2 * 10**6 + k, [*long[:k], *choices[:2], *long[:30]]) for k in (0, 0, 14, 15, 16, 17, 18, 33)]
+    conversations += [(3 * 10**6 + k, long[:k]) for k in (16, 17, 18, 36)]
     tree = conversation_tree(spark.createDataFrame(conversations, SCHEMA).repartition(5))
     assert sorted((tuple(r) for r in tree.collect()), key=str) == expected_nodes(conversations)
 
