@@ -75,15 +75,22 @@ def share(part: Column, other: Column) -> Column:
 def market_summary(bars: DataFrame, cumulative: DataFrame) -> DataFrame:
     """One row: breadth counts and shares, mean close and volume, mean cumulative return.
 
-    The three parts are global aggregates of one row each; they are stacked
-    with a union and folded into one row by a global aggregation.
+    One pass over the bars gives counts and sums by ticker and day, which add up to the means and,
+    for each ticker's latest day, to the breadth.
     """
-    counts = breadth(latest_bars(bars))
-    means = bars.agg(F.avg("close").alias("avg_close"), F.avg("volume").alias("avg_volume"))
-    ret = cumulative.agg(F.avg("return_pct").alias("avg_return_pct"))
-    stacked = counts.unionByName(means, allowMissingColumns=True).unionByName(ret, allowMissingColumns=True)
-    parts = ["green_count", "red_count", "avg_close", "avg_volume", "avg_return_pct"]
-    row = stacked.agg(*[F.max(c).alias(c) for c in parts])
+    sums = {"close_sum": F.sum("close"), "close_n": F.count("close"), "volume_sum": F.sum("volume"), "volume_n": F.count("volume")}
+    counts = {"green": F.sum(green()), "red": F.sum(red())}
+    days = bars.groupBy("ticker", "date").agg(*[c.alias(name) for name, c in (sums | counts).items()])
+    latest = [F.max_by(F.when(F.col("date").isNotNull(), F.col(c)), "date").alias(c) for c in counts]
+    tickers = days.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in sums], *latest)
+    market = tickers.agg(
+        F.sum("green").cast("bigint").alias("green_count"),
+        F.sum("red").cast("bigint").alias("red_count"),
+        F.try_divide(F.sum("close_sum"), F.sum("close_n")).alias("avg_close"),
+        F.try_divide(F.sum("volume_sum").cast("double"), F.sum("volume_n")).alias("avg_volume"),
+    )
+    both = market.unionByName(cumulative.agg(F.avg("return_pct").alias("avg_return_pct")), allowMissingColumns=True)
+    row = both.agg(*[F.max(c).alias(c) for c in both.columns])
     g, r = F.col("green_count"), F.col("red_count")
     return row.select(
         "green_count",

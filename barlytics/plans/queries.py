@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.config import work_dir
+from barlytics.functions.labels import month_of
 from barlytics.operators import correlation as C
 from barlytics.operators import market as M
 from barlytics.operators import movers as V
@@ -278,8 +279,8 @@ def label_movers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Months of the movers report in calendar order."""
-    return V.month_list(_movers(spark, folder)).orderBy("month_start")
+    """Months of the movers report in calendar order: those with a usable bar."""
+    return V.month_list(_usable(spark, folder).select(month_of("date").alias("month"))).orderBy("month_start")
 
 
 def movers_for_month(spark: SparkSession, folder: str) -> DataFrame:

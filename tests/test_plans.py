@@ -6,7 +6,10 @@ from __future__ import annotations
 import contextlib
 import io
 
-from barlytics.plans import queries
+from barlytics.operators import quality, returns
+from barlytics.plans import pipeline, queries
+from barlytics.sources import tables
+from barlytics.sources.bar_table import write_bar_table
 
 
 def _plan(df) -> str:
@@ -43,3 +46,29 @@ def test_no_row_at_a_time_python(spark, data_root):
 def test_latest_bars_filters_in_place(spark, data_root):
     plan = _plan(queries.latest_bars(spark, f"{data_root}/sf0.01"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_returns_over_the_bar_table_need_no_shuffle(spark, data_root, scratch):
+    usable = quality.usable_bars(tables.price_bars(spark, f"{data_root}/sf0.01"))
+    name = "bars_" + scratch.rsplit("-", 1)[-1]
+    table = write_bar_table(usable, name, scratch)
+    for report in (returns.daily_returns(table), returns.volatility(returns.daily_returns(table)), returns.cumulative_return(table)):
+        assert "Exchange" not in _plan(report)
+    assert "Exchange" in _plan(returns.daily_returns(usable))
+    assert table.exceptAll(usable).isEmpty() and table.count() == usable.count()
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_report_run_reads_its_bars_once(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    bars = tables.price_bars(spark, folder)
+    counted = bars.mapInArrow(count, bars.schema)
+    pipeline.run_analysis(counted, tables.sector_map(spark, folder), scratch)
+    assert read.value == bars.count()
