@@ -53,3 +53,25 @@ def changed_closes(rows: DataFrame, latest: DataFrame) -> DataFrame:
     new = latest.where("agree AND delivered IS NOT NULL").select(*DAY, F.col("close").alias("new_close"))
     old = rows.where("delivered IS NULL").select(*DAY, F.col("close").alias("old_close"))
     return old.join(new, DAY).where(~F.col("old_close").eqNullSafe(F.col("new_close"))).distinct()
+
+
+def compare_sides(rows: DataFrame) -> DataFrame:
+    """Per ticker, how its stored days and its delivered days differ.
+
+    ``stored_only_days`` and ``delivered_only_days`` are days that only one side has,
+    ``common_days`` those of both, ``changed_days`` common days on which no close of the
+    latest delivery equals a stored one.  Rows without a close are left out.
+    """
+    stored_row = F.col("delivered").isNull()
+    closes = rows.where("close IS NOT NULL").groupBy(*DAY, "close").agg(F.max("delivered").alias("at"), F.bool_or(stored_row).alias("kept"))
+    days = closes.groupBy(*DAY).agg(
+        F.bool_or("kept").alias("kept"), F.max("at").alias("latest"), F.max(F.when(F.col("kept"), F.col("at"))).alias("equal")
+    )
+    kept, came = F.col("kept"), F.col("latest").isNotNull()
+    same = F.coalesce(F.col("equal") == F.col("latest"), F.lit(False))
+    return days.groupBy("ticker").agg(
+        F.count_if(kept & ~came).alias("stored_only_days"),
+        F.count_if(~kept & came).alias("delivered_only_days"),
+        F.count_if(kept & came).alias("common_days"),
+        F.count_if(kept & came & ~same).alias("changed_days"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.config import work_dir
 from barlytics.functions.labels import month_of
+from barlytics.operators import backtest as B
 from barlytics.operators import correlation as C
 from barlytics.operators import market as M
 from barlytics.operators import movers as V
@@ -375,3 +376,8 @@ def sector_index(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly bars of each ticker."""
     return K.weekly_bars(_usable(spark, folder))
+
+
+def top_ten_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, the ten stocks that led the return ranking against the whole market."""
+    return B.leaders_backtest(_usable(spark, folder), 10)
