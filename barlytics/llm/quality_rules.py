@@ -2,8 +2,8 @@
 
 Every document gets its word and repetition counts and a hard floor.  The other
 rules only decide keep or drop, so their order is free: each rule's cost and
-rejection rate are measured on a small sample, and the cascade tries the rule
-with the most rejections per second first.  ``CASE`` stops at the first rule that
+rejection rate are measured on a small sample of documents that pass the floor, and
+the cascade tries the rule with the most rejections per second first.  ``CASE`` stops at the first rule that
 rejects.  The order changes the speed, never the result.
 """
 
@@ -19,7 +19,10 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW_WORDS = 8
-SAMPLE_ROWS = 200
+FLOOR = "(n_words < 20 OR 100 * n_repeat_words > 30 * n_words)"
+SAMPLE_ROWS = 250
+# How often a rule is run over the sample while it is timed, so that its own work outweighs the job's.
+TIMED_RUNS = 50
 
 
 @dataclass(frozen=True)
@@ -91,23 +94,37 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return starts.withColumn("n_repeat_words", F.coalesce(F.expr(covered), F.lit(0))).drop("starts")
 
 
-def order_rules(counted: DataFrame, rules: tuple[Rule, ...], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by falling rejection rate per second, both measured on ``sample_rows`` rows.
+def measure_rules(counted: DataFrame, rules: tuple[Rule, ...], sample_rows: int = SAMPLE_ROWS) -> list[tuple[Rule, float, float]]:
+    """Each rule with its rejection rate and its seconds for one run over the sample.
 
-    The sample fixes only the order of evaluation, so a small one from the first
-    partitions does.  A free rule that never rejects comes last.
+    The sample holds those of ``sample_rows`` documents that pass the floor.  A rule's time is what its job
+    takes longer than that of a rule which never rejects, each after a first run that compiles it.
     """
-    rows = counted.take(sample_rows)
+    # The floor is applied to finished counts; pushed below them, a filter would compute them many times.
+    rows = [r for r in counted.withColumn("failed", F.expr(FLOOR)).take(sample_rows) if not r.failed]
     if not rows:
-        return list(rules)
-    sample = counted.sparkSession.createDataFrame(rows, counted.schema).coalesce(1)
-    sample.agg(F.count("*")).first()
-    scored = []
-    for rule in rules:
+        return [(rule, 0.0, 0.0) for rule in rules]
+    sample = counted.sparkSession.createDataFrame([r[:-1] for r in rows], counted.schema).coalesce(1)
+    repeated = sample.withColumn("_run", F.explode(F.sequence(F.lit(1), F.lit(TIMED_RUNS))))
+
+    def run(reject: str) -> tuple[float, float]:
+        job = repeated.agg(F.avg(F.coalesce(F.expr(reject), F.lit(False)).cast("int")))
+        job.first()
         start = time.perf_counter()
-        rate = sample.agg(F.avg(F.expr(rule.reject).cast("int"))).first()[0]
-        scored.append(((rate or 0.0) / (time.perf_counter() - start), rule))
-    return [rule for _, rule in sorted(scored, key=lambda s: -s[0])]
+        rate = job.first()[0]
+        return rate, time.perf_counter() - start
+
+    _, idle = run("n_words < 0")
+    measured = [(rule, *run(rule.reject)) for rule in rules]
+    return [(rule, rate, max(seconds - idle, 0.0) / TIMED_RUNS) for rule, rate, seconds in measured]
+
+
+def order_rules(measured: list[tuple[Rule, float, float]]) -> list[Rule]:
+    """Rules by falling rejections per second; one that never rejects comes last.
+
+    Times below a tenth of a millisecond are noise and count as that.
+    """
+    return [rule for rule, _, _ in sorted(measured, key=lambda m: -m[1] / max(m[2], 1e-4))]
 
 
 def quality_rules(
@@ -123,8 +140,7 @@ def quality_rules(
     repeat; each row is judged alone.  Other columns are ignored.
     """
     counted = text_counts(docs, id_col, text_col)
-    base = "(n_words < 20 OR 100 * n_repeat_words > 30 * n_words)"
-    ordered = order_rules(counted, rules) if rules else []
+    ordered = order_rules(measure_rules(counted, rules)) if rules else []
     steps = " ".join(f"WHEN {r.reject} THEN false" for r in ordered)
     return counted.select(
         "doc_id",
@@ -133,6 +149,6 @@ def quality_rules(
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.expr(base).alias("base_failed"),
-        F.expr(f"CASE WHEN {base} THEN false {steps} ELSE true END").alias("kept"),
+        F.expr(FLOOR).alias("base_failed"),
+        F.expr(f"CASE WHEN {FLOOR} THEN false {steps} ELSE true END").alias("kept"),
     )
