@@ -2,8 +2,8 @@
 
 Documents are split by successive bytes until every group is a singleton or its
 texts have ended; texts that end together are equal, so no digest decides
-anything.  The first split (length and leading bytes) is Spark's shuffle; the
-rest happens inside tasks.  Copies collapse before the shuffle, batch by batch,
+anything.  Spark's shuffle splits by length and leading bytes, and by more bytes where
+very many texts agree in those; the rest happens inside tasks.  Copies collapse before the shuffle, batch by batch,
 so a text that makes up a third of the corpus reaches its task only once per batch.
 """
 
@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import ship_by_value, stored
+from barlytics.config import bounded_broadcast, ship_by_value, stored
 
 HEAD_BYTES = 16
 PENDING_TEXTS = 2_000
+# A length and opening that more texts than this share is split by further bytes before the shuffle.
+SPLIT_TEXTS = 20_000
 
 
 def equal_groups(texts: list[bytes]) -> Iterator[list[int]]:
@@ -115,6 +117,23 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit(done + pending)
 
 
+def split_openings(texts: DataFrame, most: int = SPLIT_TEXTS) -> DataFrame:
+    """Lengthen ``head``, the opening of ``body``, until at most ``most`` rows share it and ``length``.
+
+    Four times as many bytes count in each round, and only openings that are still too common are
+    split again.  Texts that agree to their end are equal and stay together.
+    """
+    width = HEAD_BYTES
+    while True:
+        common = texts.where(F.col("length") > width).groupBy("length", "head").agg(F.count("*").alias("rows")).where(F.col("rows") > most)
+        common = bounded_broadcast(common.select("length", "head", F.lit(True).alias("split")))
+        if common.isEmpty():
+            return texts
+        width *= 4
+        longer = F.when(F.col("split"), F.substring("body", 1, width)).otherwise(F.col("head"))
+        texts = texts.join(common, ["length", "head"], "left").withColumn("head", longer).drop("split")
+
+
 def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -133,18 +152,11 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows.mapInArrow(
             _collapse_batches,
             "doc_id long, row long, grp long, sha string, members long, top_id long, top_row long, body binary",
-        ),
+        ).withColumns({"length": F.octet_length("body"), "head": F.substring("body", 1, HEAD_BYTES)}),
         "exact-dedup",
     )
-    firsts = local.where("members is not null").select(
-        F.octet_length("body").alias("length"),
-        F.substring("body", 1, HEAD_BYTES).alias("head"),
-        "grp",
-        "top_id",
-        "top_row",
-        "members",
-        "body",
-    )
+    columns = ["length", "head", "grp", "top_id", "top_row", "members", "body"]
+    firsts = split_openings(local.where("members is not null").select(*columns)).select(*columns)
     merged = (
         firsts.repartition("length", "head")
         .sortWithinPartitions("length", "head")
