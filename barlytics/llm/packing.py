@@ -63,12 +63,14 @@ def pack_documents(
     text_col: str = "text",
     source_col: str = "source",
     length_col: str | None = None,
+    cluster_col: str | None = None,
 ) -> DataFrame:
     """Place every document: ``doc_id, piece, bin_id, bin_offset, length``.
 
     Lengths are UTF-8 bytes plus one separator, or ``length_col`` (token counts).  A
     document longer than ``capacity`` is cut into full pieces, which fill a bin each,
-    and a rest.  Texts that are equal after lower-casing form one duplicate cluster.
+    and a rest.  ``cluster_col`` names the duplicate cluster of a document, NULL for none; without
+    it, texts that are equal after lower-casing form one.
     A NULL or empty text still takes its separator; a NULL source conflicts with
     nothing; repeated rows are packed as often as they occur.  Other columns are ignored.
 
@@ -77,11 +79,12 @@ def pack_documents(
     shard is packed alone.  Only ids, lengths and keys are shuffled.
     """
     length = F.col(length_col).cast("long") if length_col else F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
+    cluster = F.col(cluster_col).cast("string") if cluster_col else F.xxhash64(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
     keys = docs.select(
         F.col(id_col).cast("string").alias("doc_id"),
         F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long").alias("size"),
         F.col(source_col).cast("string").alias("source"),
-        F.xxhash64(F.lower(F.coalesce(F.col(text_col), F.lit("")))).alias("cluster"),
+        cluster.alias("cluster"),
     )
     shards = max(1, -(-docs.count() // shard_docs))
 

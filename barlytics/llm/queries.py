@@ -28,8 +28,11 @@ def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequence and offset of every document."""
-    return packing.pack_documents(read_table(spark, folder, "documents"))
+    """Training sequence and offset of every document; near-duplicates never share a sequence."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    clusters = near_dedup.near_dedup(docs, similarity=0.8).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    sized = docs.select("doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
+    return packing.pack_documents(sized.join(clusters, "doc_id", "left"), length_col="size", cluster_col="cluster")
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
