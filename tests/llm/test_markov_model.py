@@ -43,11 +43,12 @@ def test_recursions_equal_sums_over_all_paths():
     assert np.allclose(whole, seen[source]) and np.allclose(moves, moved)
 
 
-def test_word_chances_add_up():
-    seen, counts = np.array([3, 1, 0]), np.array([[2.0, 1.0], [1.0, 0.0], [0.0, 0.0]])
-    chances = M.word_chances(seen[:2], counts[:2], 4, 2, counts.sum(axis=0))
-    unseen = M.word_chances(seen[2:], counts[2:], 4, 2, counts.sum(axis=0))
-    assert np.allclose(chances.sum(axis=0) + unseen[0], 1)
+def test_preferences_keep_probabilities():
+    tokens, words = np.array([5, 3, 0, 2]), np.array([2, 1, 0, 2])
+    counts = np.array([[4.0, 1.0, 0.0], [0.5, 2.5, 0.0], [0.0, 0.0, 0.0], [2.0, 0.0, 0.0]])
+    total = tokens.sum() + words.sum() + 1
+    chances = M.preference(counts, tokens, words) * ((tokens + words) / total)[:, None]
+    assert np.allclose(chances.sum(axis=0) + 1 / total, 1)
 
 
 @pytest.fixture(scope="module")
