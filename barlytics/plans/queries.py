@@ -16,6 +16,7 @@ from barlytics.functions.labels import month_of
 from barlytics.operators import backtest as B
 from barlytics.operators import correlation as C
 from barlytics.operators import market as M
+from barlytics.operators import missing_sectors as N
 from barlytics.operators import movers as V
 from barlytics.operators import quality as Q
 from barlytics.operators import returns as R
@@ -381,3 +382,12 @@ def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
 def top_ten_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, the ten stocks that led the return ranking against the whole market."""
     return B.leaders_backtest(_usable(spark, folder), 10)
+
+
+def fill_missing_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Give priced tickers without a sector one; write the completed sheet to a fresh folder."""
+    bars, sheet, out = T.price_bars(spark, folder), T.sector_map(spark, folder), work_dir(spark, "sectors")
+    N.missing_sectors(bars, Q.usable_bars(bars), sheet).write.parquet(f"{out}/found")
+    found = spark.read.parquet(f"{out}/found")
+    N.completed_sheet(sheet, found).write.parquet(f"{out}/sheet")
+    return found
