@@ -45,3 +45,19 @@ def test_tickers_that_never_traded_together(spark):
     rows = [("GONE", day(d), 1.0, p) for d, p in zip(early, prices)] + [("FRESH", day(d), 1.0, p) for d, p in zip(late, prices)]
     pairs = {(r.stock_1, r.stock_2) for r in C.return_correlation(bars_frame(spark, rows)).collect()}
     assert pairs == {("GONE", "GONE"), ("FRESH", "FRESH")}
+
+
+def test_blocks_hold_few_tickers_when_there_are_few_dates():
+    """A tile holds a value for each pair of its tickers, so short histories don't make blocks larger."""
+    assert C._block_tickers(5, 1_000_000) ** 2 <= 1_000_000
+
+
+def test_tiles_computed_in_parts(spark, monkeypatch):
+    rows = [(f"T{t:02d}", day(f"2024-01-{d:02d}"), 1.0, 10.0 + (t * d * d) % 17) for t in range(20) for d in range(1, 12) if (t + d) % 7]
+    usable = bars_frame(spark, rows)
+    whole = C.return_correlation(usable).toPandas()
+    peers = C.return_correlation(usable, best=3).toPandas()
+    monkeypatch.setattr(C, "PART_TICKERS", 3)
+    monkeypatch.setattr(C, "PART_PAIRS", 50)
+    assert mismatch(C.return_correlation(usable).toPandas(), whole) is None
+    assert mismatch(C.return_correlation(usable, best=3).toPandas(), peers) is None
