@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,13 @@ from barlytics.schemas import BAR_COLUMNS, BAR_SCHEMA
 from barlytics.streaming.updates import read_updates, update_writer
 
 
-def read_bar_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Bar rows from Parquet files as they land, oldest file first."""
+def read_bar_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Bar rows from Parquet files as they land, oldest file first.
+
+    A batch takes up to ``files_per_trigger`` files, by default one for each core, so that a
+    backlog keeps all of them busy.
+    """
+    files_per_trigger = files_per_trigger or spark.sparkContext.defaultParallelism
     return spark.readStream.schema(BAR_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
@@ -93,10 +99,11 @@ _ROWS = T.StructType([T.StructField(c, T.StringType()) for c in ("ticker", "day"
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _newest_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop rows older than their ticker's latest in the same batch, before anything is shuffled."""
+def _newest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows older than their ticker's latest in the same batch, before anything is packed or shuffled."""
     for rows in batches:
-        yield rows[rows["day"] == rows.groupby("ticker")["day"].transform("max")]
+        keys = pd.DataFrame({"ticker": rows["ticker"].to_pandas(), "date": rows["date"].cast(pa.int64()).to_numpy()})
+        yield rows.filter(pa.array(keys["date"] == keys.groupby("ticker")["date"].transform("max")))
 
 
 def _keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -124,14 +131,14 @@ def run_latest_bars(bars: DataFrame, out: str, checkpoint: str, available_now: b
     task first drops rows that its own newer ones replace, so a ticker with very many rows sends
     few of them on.  Tickers that changed are written batch by batch (see ``updates``).
     """
-    packed = bars.where("ticker is not null and date is not null").select(
+    known = bars.select(*BAR_COLUMNS).where("ticker is not null and date is not null")
+    packed = known.mapInArrow(_newest_of_batches, known.schema).select(
         "ticker",
         F.date_format("date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("day"),
         F.to_json(F.struct(*BAR_COLUMNS), _JSON).alias("bar"),
     )
     latest = (
-        packed.mapInPandas(_newest_of_batches, _ROWS)
-        .groupBy("ticker")
+        packed.groupBy("ticker")
         .applyInPandasWithState(_keep_newest, _ROWS, "day string, bars array<string>", "update", GroupStateTimeout.NoTimeout)
     )
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -134,3 +134,11 @@ def test_yaml_stream_matches_batch_and_keeps_redeliveries(spark, scratch):
     batch = Y.snapshot_bars(Y.parse_snapshot_files(Y.yaml_files(frames[0].unionByName(frames[1])))).toPandas()
     assert len(got) == 2 and mismatch(got, batch) is None
     assert [r.path for r in S.read_ingested_rejects(spark, out).collect()] == ["d/2024-01/x.yaml"]
+
+
+def test_backlog_of_files_is_read_together(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i, chunk in enumerate(_chunks()):
+        _land(spark, landing, chunk, i)
+    B.run_ticker_averages(B.read_bar_stream(spark, landing + "/*"), out, f"{scratch}/checkpoint")
+    assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
