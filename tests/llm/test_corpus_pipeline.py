@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
 import corpus_pipeline
-from barlytics.llm.toxicity import score_documents
+from barlytics.llm.toxicity import PREFIX_BUCKETS, WordCodes, score_documents, train_on_labels
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -85,3 +86,13 @@ def test_near_copies_from_four_fifths_on(spark):
     apart = " ".join(words[:15] + ["changed"] + words[16:37] + ["again"] + words[38:])  # 39 of 59
     docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in enumerate([*texts, apart])], DOCS)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
+def test_toxicity_learns_from_every_label(spark):
+    """Each text has a word of its own; all words of the texts that are not held back get a vector."""
+    ids = range(16_000)
+    docs = spark.createDataFrame([(i, f"word{i}x") for i in ids], "doc_id long, text string").selectExpr("*", "'en' as lang")
+    model = train_on_labels(docs, spark.createDataFrame([(i, 0, i % 2) for i in ids], LABELS), rounds=1)
+    words = WordCodes()
+    known = [model.words[words.of(f"word{i}x")[0] // PREFIX_BUCKETS].any() for i in ids if zlib.crc32(str(i).encode()) % 3 != 1]
+    assert sum(known) > 0.78 * len(known)
