@@ -61,3 +61,18 @@ def test_tiles_computed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(C, "PART_PAIRS", 50)
     assert mismatch(C.return_correlation(usable).toPandas(), whole) is None
     assert mismatch(C.return_correlation(usable, best=3).toPandas(), peers) is None
+
+
+def test_blocks_are_read_not_shuffled_to_their_pairs(spark, monkeypatch):
+    """Shuffled blocks would be written once per other block, so disk would grow with the square of the tickers."""
+    rows = [(f"T{t:02d}", day(f"2024-01-{d:02d}"), 1.0, 10.0 + (t * d * d) % 17) for t in range(80) for d in range(1, 12) if (t + d) % 7]
+    usable = bars_frame(spark, rows)
+    whole = C.return_correlation(usable).toPandas()
+    monkeypatch.setattr(C, "MIN_BLOCK_TICKERS", 9)
+    spark.conf.set(C.BLOCK_CELLS_KEY, "99")
+    try:
+        pairs = C.return_correlation(usable)
+    finally:
+        spark.conf.unset(C.BLOCK_CELLS_KEY)
+    assert "Exchange" not in pairs._jdf.queryExecution().toString()
+    assert mismatch(pairs.toPandas(), whole) is None
