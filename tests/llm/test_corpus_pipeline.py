@@ -6,8 +6,10 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barlytics.llm.storage import keep_rows, numbered
 from barlytics.llm.toxicity import PREFIX_BUCKETS, WordCodes, score_documents, train_on_labels
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -96,3 +98,19 @@ def test_toxicity_learns_from_every_label(spark):
     words = WordCodes()
     known = [model.words[words.of(f"word{i}x")[0] // PREFIX_BUCKETS].any() for i in ids if zlib.crc32(str(i).encode()) % 3 != 1]
     assert sum(known) > 0.78 * len(known)
+
+
+def test_keeping_rows_does_not_shuffle_documents(spark):
+    """Also when the chosen rows are too many to be broadcast as they are."""
+    docs = spark.range(0, 100_000, 1, 3).select((F.col("id") % 1_000).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    rows = numbered(docs)
+    chosen = rows.where("cast(doc.text as int) % 7 in (0, 3)").select("row")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = keep_rows(rows, chosen.unionByName(chosen))
+        plan = kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+    assert sorted(int(r.text) for r in kept.collect()) == [k for k in range(100_000) if k % 7 in (0, 3)]
+    assert keep_rows(rows, chosen.limit(0)).count() == 0
