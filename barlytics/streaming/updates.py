@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlytics.config import remove_own
+
 # One batch in this many holds all keys.
 WHOLE_EVERY = 20
 
@@ -56,12 +58,7 @@ def update_writer(out: str, key: str, whole_every: int = WHOLE_EVERY) -> Callabl
             batch.unpersist()
             # A reader may still use the whole batch before this one and what followed it.
             for old in [b for b in written if b < batch_id - whole_every]:
-                _remove(spark, f"{out}/batch={old}")
+                remove_own(spark, f"{out}/batch={old}")
                 written.remove(old)
 
     return write
-
-
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
