@@ -35,10 +35,10 @@ from barlytics.streaming.updates import read_updates, update_writer
 def read_bar_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Bar rows from Parquet files as they land, oldest file first.
 
-    A batch takes up to ``files_per_trigger`` files, by default one for each core, so that a
-    backlog keeps all of them busy.
+    A batch takes up to ``files_per_trigger`` files, by default four for each core: a backlog keeps
+    all of them busy, and the state, whose every partition is saved once a batch, is saved seldom.
     """
-    files_per_trigger = files_per_trigger or spark.sparkContext.defaultParallelism
+    files_per_trigger = files_per_trigger or 4 * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(BAR_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 

@@ -142,3 +142,13 @@ def test_backlog_of_files_is_read_together(spark, scratch):
         _land(spark, landing, chunk, i)
     B.run_ticker_averages(B.read_bar_stream(spark, landing + "/*"), out, f"{scratch}/checkpoint")
     assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
+
+
+def test_backlog_of_several_files_a_core_saves_its_state_once(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    files = 2 * spark.sparkContext.defaultParallelism
+    bars = bars_frame(spark, [(f"T{i}", day("2024-01-02"), 1.0, 2.0) for i in range(files)])
+    bars.withColumn("part", F.col("ticker")).write.partitionBy("part").parquet(landing)
+    B.run_ticker_averages(B.read_bar_stream(spark, landing + "/*"), out, f"{scratch}/checkpoint")
+    assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
+    assert B.read_ticker_averages(spark, out).count() == files
