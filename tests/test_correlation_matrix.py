@@ -17,3 +17,12 @@ def test_matrix_is_built_row_by_row(spark):
     assert "pivotfirst" not in matrix._jdf.queryExecution().toString().lower()
     assert sorted(map(tuple, matrix.collect())) == [("A", 1.0, 0.5, -0.25), ("B", 0.5, 1.0, None)]
     assert sorted(map(tuple, C.correlation_matrix(_pairs(spark), ["C", "D"]).collect())) == [("A", -0.25, None), ("B", None, None)]
+
+
+def test_cells_are_packed_before_they_move(spark):
+    """Moving every pair as a row of its own costs more disk than the cells themselves."""
+    rows = C.correlation_rows(_pairs(spark))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    assert {r.stock_1: len(r.cells) for r in rows.collect()} == {"A": 3, "B": 3}
+    assert sorted(map(tuple, C.correlation_long(rows).collect())) == sorted(p for p in PAIRS if p[2] is not None)
